@@ -283,3 +283,38 @@ __all__ = [
     "range_ok",
     "_bound_literal",
 ]
+
+
+def validate_by_group(df: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
+    """Evaluate row checks separately for every group of ``by`` in one aggregate.
+
+    Used to validate many deliveries (runs) at once: one scan, one shuffle of
+    partial counts per group, one result row per (group, check).  Only row
+    checks other than ``unique``, and row counts, are supported.
+    """
+    numbered = number_checks(checks)
+    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
+    builders = []
+    for i, c in enumerate(numbered):
+        p = f"c{i}_"
+        if c.check_type == "row_count":
+            aggs.append(F.count_if(scope_of(c)).alias(p + "n"))
+
+            def build(c=c, p=p):
+                n = F.col(p + "n")
+                return _result_struct(c, _bounded(n, T.LongType(), c), n, F.lit(0), F.lit(0), None,
+                                      observed_value=n, observed_text=n.cast("string"))
+        elif c.check_type in ("unique",) or not c.is_row_check:
+            raise ValueError(f"{c.check_type} cannot be evaluated per group")
+        else:
+            rp = row_predicates(df, c)
+            aggs += [F.count_if(rp.scope).alias(p + "n"), F.count_if(rp.scope & rp.missing).alias(p + "m"),
+                     F.count_if(rp.unexpected).alias(p + "u")]
+
+            def build(c=c, p=p):
+                n, m, u = F.col(p + "n"), F.col(p + "m"), F.col(p + "u")
+                ok, pct = row_outcome(c, n, m, u)
+                return _result_struct(c, ok, n, m, u, pct)
+        builders.append(build)
+    grouped = df.groupBy(*by).agg(*aggs)
+    return grouped.select(*by, "__rows", F.inline(F.array(*[b() for b in builders])))
