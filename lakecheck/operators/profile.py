@@ -209,23 +209,29 @@ def profile_robust_ranges(df: DataFrame, columns: Sequence[str], fence: float =
         "column_name", "q1", "q3", "lower", "upper", "outliers")
 
 
-def approx_distinct_screen(df: DataFrame, candidate_limit: int = 20, rsd: float = 0.02,
+def approx_distinct_screen(df: DataFrame, candidate_limit: int = 20, rsd: float = 0.01,
                            exact_below: int = 1000) -> DataFrame:
     """Cheap distinct-count screen of every column.
 
-    One pass of HyperLogLog++ estimates (relative standard error ``rsd``) and
-    exact non-NULL counts; then the columns estimated at ``exact_below``
-    values or fewer are counted exactly (cheap: partial aggregation collapses
-    them), so small counts are exact and the candidate flag
-    (``approx_distinct <= candidate_limit``) is dependable.
+    Values are unpivoted to ``(column, 64-bit hash)`` rows and one
+    HyperLogLog++ sketch per column is built (relative standard error
+    ``rsd``), with exact non-NULL counts, in one pass.  Then the columns
+    estimated at ``exact_below`` values or fewer are counted exactly (cheap:
+    partial aggregation collapses them), so small counts are exact and the
+    candidate flag (``approx_distinct <= candidate_limit``) is dependable.
     """
     cols = df.columns
-    row = df.agg(*[F.approx_count_distinct(qcol(c), rsd).alias(f"__a{i}") for i, c in enumerate(cols)],
-                 *[F.count(qcol(c)).alias(f"__n{i}") for i, c in enumerate(cols)]).first()
-    estimates = {c: row[f"__a{i}"] for i, c in enumerate(cols)}
-    recount = [c for c in cols if estimates[c] <= max(exact_below, candidate_limit * (1 + 4 * rsd) + 1)]
+    hashed = [F.struct(F.lit(c).alias("column_name"), F.xxhash64(qcol(c)).alias("h"),
+                       qcol(c).isNotNull().alias("present")) for c in cols]
+    sketches = (df.select(F.inline(F.array(*hashed))).where("present")
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("non_null"),
+                                            F.approx_count_distinct("h", rsd).alias("approx"))).collect()
+    found = {r["column_name"]: r for r in sketches}
+    estimates = {c: found[c]["approx"] if c in found else 0 for c in cols}
+    non_null = {c: found[c]["non_null"] if c in found else 0 for c in cols}
+    recount = [c for c in cols if 0 < estimates[c] <= max(exact_below, candidate_limit * (1 + 4 * rsd) + 1)]
     estimates.update(distinct_counts(df, recount))
-    rows = [(c, row[f"__n{i}"], estimates[c], estimates[c] <= candidate_limit) for i, c in enumerate(cols)]
+    rows = [(c, non_null[c], estimates[c], estimates[c] <= candidate_limit) for c in cols]
     return df.sparkSession.createDataFrame(
         rows, "column_name string, non_null bigint, approx_distinct bigint, candidate boolean")
 

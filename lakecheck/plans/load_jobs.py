@@ -94,11 +94,11 @@ UNION ALL SELECT '20240131-235959_nightly_dim_customer', 'dim_customer', count(*
 UNION ALL SELECT '20240131-235959_nightly_dim_city', 'dim_city', count(*) FROM dim_city"""
 
 
-def model_definitions(spark: SparkSession, lake: L.Lakehouse) -> dict[str, DataFrame]:
+def model_definitions(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Model tables computed from gold: monthly sales by territory and by customer category."""
-    sales = L.read_gold(spark, lake, "Sales")
-    city = L.read_gold(spark, lake, "City").select("CityKey", "SalesTerritory")
-    customer = L.read_gold(spark, lake, "Customer").select("CustomerKey", "Category")
+    sales = gold["Sales"]
+    city = gold["City"].select("CityKey", "SalesTerritory")
+    customer = gold["Customer"].select("CustomerKey", "Category")
     month = F.date_trunc("month", F.col("InvoiceDateKey")).cast("date").alias("Month")
     return {
         "SalesByTerritoryMonth": sales.join(city, "CityKey", "left").groupBy("SalesTerritory", month).agg(
@@ -109,20 +109,19 @@ def model_definitions(spark: SparkSession, lake: L.Lakehouse) -> dict[str, DataF
 
 
 def refresh_model(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the star to gold, fully recompute the model tables and log each refresh.
+    """Fully recompute the model tables from the gold star tables and log each refresh.
 
-    Returns the refresh log rows with the row count read back from each
-    refreshed table.
+    The tables under ``root`` are read as the published gold layer.  Returns
+    the refresh log rows with the row count read back from each refreshed
+    table.
     """
-    lake = L.Lakehouse(new_run_folder(spark, "model"))
-    for name in STAR_TABLES:
-        L.write_gold(table(spark, root, name), lake, L.GOLD_NAMES[name])
-    definitions = model_definitions(spark, lake)
-    folder = lake.path("model", "")
-    log = L.refresh_tables(spark, definitions, folder, lake.path("model_log", "refreshes"))
+    gold = {L.GOLD_NAMES[name]: table(spark, root, name) for name in STAR_TABLES}
+    definitions = model_definitions(gold)
+    folder = new_run_folder(spark, "model")
+    log = L.refresh_tables(spark, definitions, f"{folder}/tables", f"{folder}/refresh_log")
     counts = None
     for name in definitions:
-        c = spark.read.parquet(f"{folder.rstrip('/')}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        c = spark.read.parquet(f"{folder}/tables/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count"))
         counts = c if counts is None else counts.unionByName(c)
     return log.join(counts, "table_name", "left").select("table_name", "status", "row_count", "refresh_id",

@@ -398,3 +398,23 @@ def quality_summary(spark: SparkSession, root: str) -> DataFrame:
 def header_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Normalised column names of the product CSV and the ERP order table."""
     return column_name_mapping(spark, {n: table(spark, root, n) for n in ("product_master", "order_documents")})
+
+
+def delivery_checks_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every bronze sales delivery validated in one grouped pass, one row per run and check."""
+    results = validate_by_group(table(spark, root, "fact_sale"), DELIVERY_CHECKS, ["run_path"])
+    return results.select("run_path", "check_no", "check_type", "column_name", "success", "element_count",
+                          "missing_count", "unexpected_count", "unexpected_percent")
+
+
+DELIVERY_CHECKS_BY_RUN_SQL = """
+WITH s AS (SELECT run_path, CAST(count(*) AS BIGINT) AS n, CAST(count_if(UnitPrice IS NULL) AS BIGINT) AS price_null,
+                  CAST(count_if(Quantity IS NULL) AS BIGINT) AS qty_null,
+                  CAST(count_if(Quantity IS NOT NULL AND NOT (Quantity BETWEEN 1 AND 1000)) AS BIGINT) AS qty_bad
+           FROM fact_sale GROUP BY 1)
+SELECT run_path, 1 AS check_no, 'not_null' AS check_type, 'UnitPrice' AS column_name, price_null = 0 AS success,
+       n AS element_count, CAST(0 AS BIGINT) AS missing_count, price_null AS unexpected_count,
+       CASE WHEN n > 0 THEN 100.0 * price_null / n END AS unexpected_percent FROM s
+UNION ALL
+SELECT run_path, 2, 'between', 'Quantity', n - qty_null = 0 OR (n - qty_null - qty_bad) * 1.0 / (n - qty_null) >= 0.99,
+       n, qty_null, qty_bad, CASE WHEN n - qty_null > 0 THEN 100.0 * qty_bad / (n - qty_null) END FROM s"""

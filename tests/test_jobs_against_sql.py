@@ -34,6 +34,7 @@ ORACLES = [
     (V.gender_offender_counts, V.GENDER_OFFENDER_COUNTS_SQL),
     (V.gated_incremental_load, V.GATED_INCREMENTAL_LOAD_SQL),
     (V.people_drift, V.PEOPLE_DRIFT_SQL),
+    (V.delivery_checks_by_run, V.DELIVERY_CHECKS_BY_RUN_SQL),
 ]
 
 
