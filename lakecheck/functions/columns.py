@@ -38,3 +38,42 @@ def restamp_dates(df: DataFrame, as_of: dt.date | None = None,
     """
     day = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
     return df.withColumns({invoice: day, delivery: F.date_add(day, 1)})
+
+
+def filter_in_set(df: DataFrame, column: str, values) -> DataFrame:
+    """Keep rows whose ``column`` is in a set: a list of literals, or a DataFrame of values.
+
+    A DataFrame of values is applied as a left-semi join (its size decides
+    between broadcast and shuffle at run time).
+    """
+    if isinstance(values, DataFrame):
+        key = values.columns[0]
+        return df.join(values.select(F.col(key).alias(column)).distinct(), column, "left_semi")
+    return df.where(F.col(column).isin(list(values)))
+
+
+def flatten_paths(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Project nested fields (``a.b.c``) to flat, renamed columns: ``{new_name: path}``."""
+    return df.select(*[F.col(path).alias(name) for name, path in mapping.items()])
+
+
+def explode_with_position(df: DataFrame, array_column: str, position: str = "pos", element: str = "element",
+                          keep: list[str] | None = None) -> DataFrame:
+    """One row per array element, numbered from 0, with the parent columns repeated.
+
+    An empty or NULL array gives no rows.
+    """
+    parents = keep if keep is not None else [c for c in df.columns if c != array_column]
+    return df.select(*parents, F.posexplode(F.col(array_column)).alias(position, element))
+
+
+def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` a repeatable top-``n`` (planned as a top-k, not a full sort)."""
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)
+
+
+def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort ascending on several keys (text sorts by code point: month names sort Apr, Aug, Dec...)."""
+    return df.orderBy(*keys)

@@ -19,12 +19,14 @@ batch replaces its own files instead of adding rows twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.sources.files import run_filter
 from lakecheck.sinks.writers import (
     check_schema_compatible,
     stored_schema,
@@ -69,16 +71,30 @@ class Lakehouse:
         return self.path("gold", table)
 
 
-def delivery(bronze: DataFrame, runs: DataFrame) -> DataFrame:
+def delivery(bronze: DataFrame, runs: Sequence[str] | DataFrame) -> DataFrame:
     """Rows of the listed runs, once per listing (a run listed twice comes twice).
 
-    ``runs`` holds one row per listing in a ``run_path`` column.  The listing is
-    small next to the bronze table; the join lets AQE broadcast it after
-    measuring it, so the bronze rows are not shuffled.
+    A literal list becomes a run filter that reaches the Parquet scan (row
+    groups of other runs are skipped); a run listed more than once is then
+    joined with its listing count.  A listing given as a DataFrame (one row
+    per listing in ``run_path``) is joined; it is small next to bronze, and AQE
+    broadcasts it after measuring it, so bronze rows are not shuffled.
+    Tables without a run column are snapshot tables, delivered whole.
     """
     if RUN_COLUMN not in bronze.columns:
         return bronze
-    return bronze.join(runs.select(RUN_COLUMN), RUN_COLUMN, "inner").select(*bronze.columns)
+    if isinstance(runs, DataFrame):
+        return bronze.join(runs.select(RUN_COLUMN), RUN_COLUMN, "inner").select(*bronze.columns)
+    counts = Counter(runs)
+    selected = bronze.where(run_filter(sorted(counts), RUN_COLUMN))
+    repeated = {run: n for run, n in counts.items() if n > 1}
+    if not repeated:
+        return selected
+    extra = [run for run, n in repeated.items() for _ in range(n - 1)]
+    again = bronze.where(run_filter(sorted(repeated), RUN_COLUMN)).join(
+        F.broadcast(bronze.sparkSession.createDataFrame([(r,) for r in extra], f"{RUN_COLUMN} string")),
+        RUN_COLUMN).select(*bronze.columns)
+    return selected.unionByName(again)
 
 
 def runs_frame(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
@@ -94,8 +110,7 @@ def load_incremental(spark: SparkSession, bronze: Mapping[str, DataFrame], lake:
     column) are appended once per call.  Every table's schema is checked
     against silver before anything is written.
     """
-    listing = runs if isinstance(runs, DataFrame) else runs_frame(spark, runs)
-    deliveries = {name: delivery(df, listing) for name, df in bronze.items()}
+    deliveries = {name: delivery(df, runs) for name, df in bronze.items()}
     for name, df in deliveries.items():
         check_schema_compatible(df, stored_schema(spark, lake.silver(name)), allow_new_columns=False)
     for name, df in deliveries.items():
@@ -104,9 +119,8 @@ def load_incremental(spark: SparkSession, bronze: Mapping[str, DataFrame], lake:
 
 def load_full(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse, run: str) -> None:
     """Replace every silver table, rows and schema, with the delivery of one run."""
-    listing = runs_frame(spark, [run])
     for name, df in bronze.items():
-        write_overwrite(delivery(df, listing), lake.silver(name))
+        write_overwrite(delivery(df, [run]), lake.silver(name))
 
 
 def load(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse, runs: Sequence[str],

@@ -139,22 +139,38 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def screen_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> dict[str, int]:
+    """HyperLogLog++ estimates of distinct non-NULL values, one sketch per column, one pass."""
+    if not columns:
+        return {}
+    hashed = [F.struct(F.lit(c).alias("column_name"), F.xxhash64(qcol(c)).alias("h"),
+                       qcol(c).isNotNull().alias("present")) for c in columns]
+    rows = (df.select(F.inline(F.array(*hashed))).where("present")
+            .groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx")).collect())
+    found = {r["column_name"]: r["approx"] for r in rows}
+    return {c: found.get(c, 0) for c in columns}
+
+
 def profile_value_sets(df: DataFrame, limit: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column with at most ``limit`` distinct non-NULL values: the sorted value set as text.
 
-    First counts distinct values of every column, then collects sets only for
-    the columns under the limit.
+    Three bounded steps: a HyperLogLog screen of every column; the distinct
+    (column, value) pairs of the few columns the screen puts near the limit,
+    counted per column; and the value lists of only the columns whose exact
+    count is within the limit.  No unscreened column is ever gathered.
     """
     cols = list(columns) if columns is not None else df.columns
-    counts = distinct_counts(df, cols)
-    small = [c for c in cols if counts[c] <= limit]
+    estimates = screen_distinct(df, cols)
+    near = [c for c in cols if estimates[c] <= 2 * limit + 10]
+    empty = df.sparkSession.createDataFrame([], "column_name string, value_set array<string>")
+    if not near:
+        return empty
     types = {f.name: f.dataType for f in df.schema.fields}
-    if not small:
-        return df.sparkSession.createDataFrame([], "column_name string, value_set array<string>")
-    aggs = [F.array_sort(F.collect_set(value_text(qcol(c), types[c]))).alias(f"__s{i}") for i, c in enumerate(small)]
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"__s{i}").alias("value_set"))
-               for i, c in enumerate(small)]
-    return _unpivot(df.agg(*aggs), structs)
+    pairs = [F.struct(F.lit(c).alias("column_name"), value_text(qcol(c), types[c]).alias("value")) for c in near]
+    distinct_pairs = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull()).distinct()
+    small = distinct_pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") <= limit)
+    kept = distinct_pairs.join(F.broadcast(small.select("column_name")), "column_name", "left_semi")
+    return kept.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("value_set"))
 
 
 def profile_temporal(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -170,3 +170,41 @@ def test_loads_append_repeats_and_reject_unknown_type(spark):
 def test_snapshot_names():
     assert L.snapshot_name(dt.datetime(2024, 1, 31, 23, 59, 59), "nightly", "fact_sale") == \
         "20240131-235959_nightly_fact_sale"
+
+
+def test_json_payloads_and_bi_envelope(spark):
+    from lakecheck.sources.payloads import infer_json_schema, parse_json_payloads, unnest_result_rows
+
+    # Made-up BI service reply for the test: two month rows of an order-count measure.
+    body = ('{"results": [{"tables": [{"rows": ['
+            '{"Date[Year]": 2021, "Date[MonthNameShort]": "Apr", "[# Orders]": 12},'
+            '{"Date[Year]": 2021, "Date[MonthNameShort]": "Aug", "[# Orders]": 7}]}]}]}')
+    df = spark.createDataFrame([(body,), ("{bad",)], "payload string")
+    assert "STRUCT<" in infer_json_schema(df, "payload")
+    rows = unnest_result_rows(parse_json_payloads(df, "payload")).collect()
+    assert sorted((r["Date[MonthNameShort]"], r["[# Orders]"]) for r in rows) == [("Apr", 12), ("Aug", 7)]
+
+
+def test_small_operators(spark):
+    from lakecheck.functions.columns import explode_with_position, filter_in_set, flatten_paths, limit_rows
+
+    df = spark.createDataFrame([(1, [10, 20], (1.5, "x")), (2, [], (2.5, "y")), (3, [30], (3.5, "z"))],
+                               "k int, a array<int>, s struct<lat:double, name:string>")
+    assert [tuple(r) for r in explode_with_position(df.select("k", "a"), "a").orderBy("k", "pos").collect()] == \
+        [(1, 0, 10), (1, 1, 20), (3, 0, 30)]
+    assert [r.k for r in filter_in_set(df, "k", [1, 3]).orderBy("k").collect()] == [1, 3]
+    keys = spark.createDataFrame([(2,), (2,)], "v int")
+    assert [r.k for r in filter_in_set(df, "k", keys).collect()] == [2]
+    assert flatten_paths(df, {"lat": "s.lat", "name": "s.name"}).columns == ["lat", "name"]
+    assert [r.k for r in limit_rows(df, 2, ["k"]).collect()] == [1, 2]
+
+
+def test_parameters_and_column_selection():
+    check = C.Check("between", column="q", min={"$PARAMETER": "lo"}, max={"$PARAMETER": "hi"})
+    filled = C.with_parameters(check, lo=1, hi=5)
+    assert (filled.min, filled.max) == (1, 5)
+    with pytest.raises(C.CheckDefinitionError):
+        C.with_parameters(check, lo=1)
+    cols = ["id", "fare_amount", "tip_amount", "store_and_fwd_flag"]
+    assert C.select_columns(cols, include_suffixes=["_amount"]) == ["fare_amount", "tip_amount"]
+    assert C.select_columns(cols, exclude=["id"], exclude_suffixes=["_flag"]) == ["fare_amount", "tip_amount"]
