@@ -42,6 +42,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
+def read_run(spark: SparkSession, path: str, run_id: str, run_time: dt.datetime) -> DataFrame:
+    """One run's rows of the history: its run-date partition only, then its run id."""
+    return (read_history(spark, path)
+            .where(F.col("run_date") == F.lit(run_time.date()))
+            .where(F.col("run_id") == run_id))
+
+
 METRICS_SCHEMA = "asset string, column_name string, metric string, value double, run_id string, run_time timestamp_ntz"
 
 

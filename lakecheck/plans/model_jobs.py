@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.operators import checks as C
-from lakecheck.operators.history import append_history, read_history, tag_results
+from lakecheck.operators.history import append_history, read_run, tag_results
 from lakecheck.operators.model import Dimension, orders_by_month, orders_by_product_type, star_join
 from lakecheck.operators.validate import validate
 from lakecheck.plans.tables import table
@@ -85,11 +85,10 @@ ORDER_COUNT_RANGE = (0, 2_500_000)
 
 def _keep_with_run_id(spark: SparkSession, results: DataFrame, asset: str, suite: str) -> DataFrame:
     """Append results to the workspace history under a new run id; return this run's rows."""
-    run_id = uuid.uuid4().hex
+    run_id, run_time = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     path = f"{workspace(spark)}/history/results"
-    append_history(tag_results(results, asset=asset, suite=suite, run_id=run_id,
-                               run_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)), path)
-    return read_history(spark, path).where(F.col("run_id") == run_id).select(*AGGREGATE_RESULT)
+    append_history(tag_results(results, asset=asset, suite=suite, run_id=run_id, run_time=run_time), path)
+    return read_run(spark, path, run_id, run_time).select(*AGGREGATE_RESULT)
 
 
 def orders_by_month_check(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:

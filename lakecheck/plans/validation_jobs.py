@@ -17,7 +17,7 @@ from lakecheck.operators.diagnostics import (
     unexpected_value_counts,
     validate_with_detail,
 )
-from lakecheck.operators.history import append_history, append_metrics, latest_metrics, read_history, tag_results
+from lakecheck.operators.history import append_history, append_metrics, latest_metrics, read_run, tag_results
 from lakecheck.operators.suites import latest_suite_versions, load_suite, read_suite_table, store_suite, suite_frame
 from lakecheck.operators.validate import validate, validate_by_group
 from lakecheck.plans.check_jobs import STANDARD_INVOICED, STANDARD_INVOICED_COLUMNS
@@ -35,11 +35,11 @@ def _now() -> dt.datetime:
 
 def _kept(spark: SparkSession, results: DataFrame, asset: str, suite: str, stage: str = "validation") -> DataFrame:
     """Append results to the workspace history under a new run id and read this run back."""
-    run_id = uuid.uuid4().hex
+    run_id, run_time = uuid.uuid4().hex, _now()
     path = f"{workspace(spark)}/history/results"
-    append_history(tag_results(results, asset=asset, suite=suite, run_id=run_id, run_time=_now(),
+    append_history(tag_results(results, asset=asset, suite=suite, run_id=run_id, run_time=run_time,
                                pipeline_stage=stage), path)
-    return read_history(spark, path).where(F.col("run_id") == run_id)
+    return read_run(spark, path, run_id, run_time)
 
 
 # -- hand-written suites ------------------------------------------------------

@@ -35,10 +35,14 @@ class SchemaConflict(ValueError):
     """A frame's column types do not match the stored table's."""
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The schema of a stored Parquet table, or None when there is none yet."""
+def stored_schema(spark: SparkSession, path: str, merged: bool = False) -> T.StructType | None:
+    """The schema of a stored Parquet table, or None when there is none yet.
+
+    ``merged`` unions the schemas of all files (needed only for tables written
+    with schema merges; it reads every file footer).
+    """
     try:
-        return spark.read.option("mergeSchema", True).parquet(path).schema
+        return spark.read.option("mergeSchema", merged).parquet(path).schema
     except AnalysisException:
         return None
 
@@ -68,7 +72,7 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_merge_schema(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows, admitting new columns; conflicting types are refused."""
-    check_schema_compatible(df, stored_schema(df.sparkSession, path), allow_new_columns=True)
+    check_schema_compatible(df, stored_schema(df.sparkSession, path, merged=True), allow_new_columns=True)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

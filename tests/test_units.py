@@ -208,3 +208,20 @@ def test_parameters_and_column_selection():
     cols = ["id", "fare_amount", "tip_amount", "store_and_fwd_flag"]
     assert C.select_columns(cols, include_suffixes=["_amount"]) == ["fare_amount", "tip_amount"]
     assert C.select_columns(cols, exclude=["id"], exclude_suffixes=["_flag"]) == ["fare_amount", "tip_amount"]
+
+
+def test_replayed_micro_batch_adds_nothing(spark):
+    from lakecheck.streaming.sales import gold_batch_writer
+
+    lake = L.Lakehouse(new_run_folder(spark, "stream"))
+    L.write_gold(spark.createDataFrame([("r0", dt.date(2020, 1, 1))], "run_path string, InvoiceDateKey date"),
+                 lake, "Sales")
+    write = gold_batch_writer(lake, "Sales", "test_stream", ("InvoiceDateKey",))
+    batch = spark.createDataFrame([("r1", dt.date(2024, 1, 15)), ("r1", dt.date(2024, 1, 15))],
+                                  "run_path string, InvoiceDateKey date")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.limit(1), 1)
+    rows = sorted(tuple(r) for r in L.read_gold(spark, lake, "Sales").collect())
+    assert rows == [("r0", dt.date(2020, 1, 1)), ("r1", dt.date(2024, 1, 15)), ("r1", dt.date(2024, 1, 15)),
+                    ("r1", dt.date(2024, 1, 15))]
