@@ -24,6 +24,7 @@ FACT_COLUMNS = [
 
 
 def bronze_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star tables under ``root``, read as bronze deliveries."""
     return {name: table(spark, root, name) for name in STAR_TABLES}
 
 

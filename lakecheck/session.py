@@ -19,20 +19,22 @@ WORKSPACE_CONF = "spark.lakecheck.workspace"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "lakecheck",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = 8,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the settings lakecheck relies on.
 
     UTC session zone (timestamps are zone-free), AQE with partition coalescing
-    and skew handling, no web UI and no console progress bars.
+    and skew handling, no web UI and no console progress bars.  With
+    ``master=None`` the master comes from ``spark-submit`` or the environment;
+    with ``shuffle_partitions=None`` the cluster's setting is kept (AQE then
+    coalesces partitions to its advisory size).
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -41,6 +43,8 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
