@@ -285,6 +285,18 @@ def bounds_from_previous_run(spark: SparkSession, root: str, lo: float = 0.5, hi
     return out
 
 
+BOUNDS_FROM_PREVIOUS_RUN_SQL = """
+WITH runs AS (SELECT DISTINCT run_path FROM fact_sale ORDER BY 1 LIMIT 2),
+     r AS (SELECT min(run_path) AS r1, max(run_path) AS r2 FROM runs),
+     m1 AS (SELECT CAST(count(*) AS DOUBLE) AS rc, avg(Quantity) AS mq FROM fact_sale WHERE run_path = (SELECT r1 FROM r)),
+     m2 AS (SELECT CAST(count(*) AS DOUBLE) AS rc, avg(Quantity) AS mq FROM fact_sale WHERE run_path = (SELECT r2 FROM r))
+SELECT 'row_count' AS metric, m1.rc AS previous_value, m2.rc AS observed_value, m1.rc * 0.5 AS min_bound,
+       m1.rc * 2 AS max_bound, coalesce(m2.rc BETWEEN m1.rc * 0.5 AND m1.rc * 2, false) AS success FROM m1, m2
+UNION ALL
+SELECT 'mean_quantity', m1.mq, m2.mq, m1.mq * 0.5, m1.mq * 2,
+       coalesce(m2.mq BETWEEN m1.mq * 0.5 AND m1.mq * 2, false) FROM m1, m2"""
+
+
 DELIVERY_CHECKS = [C.not_null("UnitPrice"), C.between("Quantity", 1, 1000, mostly=0.99)]
 EMPTY_RUN = "2099/12/31/00_00_00"
 

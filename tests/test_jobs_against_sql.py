@@ -35,6 +35,7 @@ ORACLES = [
     (V.gated_incremental_load, V.GATED_INCREMENTAL_LOAD_SQL),
     (V.people_drift, V.PEOPLE_DRIFT_SQL),
     (V.delivery_checks_by_run, V.DELIVERY_CHECKS_BY_RUN_SQL),
+    (V.bounds_from_previous_run, V.BOUNDS_FROM_PREVIOUS_RUN_SQL),
 ]
 
 
