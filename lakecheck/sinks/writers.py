@@ -109,10 +109,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
 def land_text(df: DataFrame, path: str, body: str, partition_by: Sequence[str]) -> None:
     """Store text bodies unchanged, one record each, foldered by ``partition_by``.
 
-    Appends: landing again adds new records and leaves earlier folders as they are.
+    Appends: landing again adds new records and leaves earlier folders as they
+    are.  The rebalance keeps each folder's bodies together while letting AQE
+    split an unusually large folder over several tasks.
     """
     (df.select(body, *partition_by)
-     .repartition(*partition_by)
+     .hint("rebalance", *partition_by)
      .write.mode("append")
      .option("lineSep", RECORD_SEPARATOR)
      .partitionBy(*partition_by)

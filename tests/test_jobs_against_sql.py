@@ -1,4 +1,4 @@
-"""Every job that has reference SQL matches DuckDB on sf0.01 and on the odd tables."""
+"""Every job whose result is also stated in SQL matches DuckDB on sf0.01 and on the odd tables."""
 
 import pytest
 

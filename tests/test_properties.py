@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, tested against brute force or by their properties."""
+"""Jobs whose results are not stated in SQL, tested against brute force or by their properties."""
 
 import json
 import re
