@@ -29,24 +29,31 @@ def _parses(text: Column, kind: str) -> Column:
 
 
 def infer_types(df: DataFrame, share: float = 0.95) -> DataFrame:
-    """Per column: position, strict inferred type, best type by ``share``, its share and the value count."""
+    """Per column: position, strict inferred type, best type by ``share``, its share and the value count.
+
+    One aggregate counts the parseable values; the decision per column is made
+    from that single row of counts.
+    """
+    trimmed = df.select(*[F.regexp_replace(qcol(c).cast("string"), r"^\s+|\s+$", "").alias(f"__t{i}")
+                          for i, c in enumerate(df.columns)])
     aggs = []
-    structs = []
-    for i, c in enumerate(df.columns):
-        text = F.regexp_replace(qcol(c).cast("string"), r"^\s+|\s+$", "")
-        aggs.append(F.count(qcol(c)).alias(f"__n{i}"))
+    for i, _ in enumerate(df.columns):
+        text = F.col(f"__t{i}")
+        aggs.append(F.count(text).alias(f"__n{i}"))
         aggs += [F.count_if(text.isNotNull() & _parses(text, kind)).alias(f"__ok{i}_{j}")
                  for j, kind in enumerate(CANDIDATE_TYPES)]
-        n = F.col(f"__n{i}")
-        strict, best, best_share = F.lit("string"), F.lit("string"), F.lit(None).cast("double")
-        for j, kind in reversed(list(enumerate(CANDIDATE_TYPES))):
-            ok = F.col(f"__ok{i}_{j}")
-            fraction = F.try_divide(ok.cast("double"), n.cast("double"))
-            strict = F.when((n > 0) & (ok == n), F.lit(kind)).otherwise(strict)
-            best = F.when(fraction >= share, F.lit(kind)).otherwise(best)
-            best_share = F.when(fraction >= share, fraction).otherwise(best_share)
-        structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                                strict.alias("inferred_type"), best.alias("best_type"),
-                                F.coalesce(best_share, F.lit(1.0)).alias("best_type_share"),
-                                n.alias("non_null")))
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    counts = trimmed.agg(*aggs).first()
+    rows = []
+    for i, c in enumerate(df.columns):
+        n = counts[f"__n{i}"]
+        parsed = [counts[f"__ok{i}_{j}"] for j in range(len(CANDIDATE_TYPES))]
+        strict = next((k for k, ok in zip(CANDIDATE_TYPES, parsed) if n > 0 and ok == n), "string")
+        best, best_share = "string", 1.0
+        for kind, ok in zip(CANDIDATE_TYPES, parsed):
+            if n > 0 and ok / n >= share:
+                best, best_share = kind, ok / n
+                break
+        rows.append((c, i + 1, strict, best, best_share, n))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, position int, inferred_type string, best_type string, "
+              "best_type_share double, non_null bigint")

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakecheck.operators.checks import Check, qcol, row_predicates, scope_of, unique_key, unique_missing
-from lakecheck.operators.validate import validate
+from lakecheck.operators.checks import Check, analyse, qcol, row_predicates, scope_of, unique_key, unique_missing
+from lakecheck.operators.validate import number_checks, validate
 
 EMPTY_LABEL = "EMPTY"
 NULL_LABEL = "null"
@@ -69,46 +70,118 @@ def unexpected_value_counts(df: DataFrame, check: Check, n: int = 5) -> DataFram
 DETAIL_LEVELS = ("BOOLEAN_ONLY", "BASIC", "SUMMARY", "COMPLETE")
 
 
+def _sort_keys(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(numeric key, text key) ordering offending values in their own type."""
+    if isinstance(dtype, T.NumericType):
+        return value.cast("double"), F.lit(None).cast("string")
+    return F.lit(None).cast("double"), value.cast("string")
+
+
+def offending_values(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Every offending value of the given row checks, from one scan.
+
+    Rows: ``check_no``, ``shown`` (the value as displayed), ``num_key`` and
+    ``text_key`` (its order).  Uniqueness checks are not included (their
+    offenders depend on other rows).
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    entries = []
+    for c in checks:
+        value = offending_value(c)
+        dtype = types.get(c.column, T.StringType()) if c.column and not c.columns else T.StringType()
+        num_key, text_key = _sort_keys(value, dtype)
+        entries.append(F.when(row_predicates(df, c).unexpected, F.struct(
+            F.lit(c.check_no).alias("check_no"), value_label(value).alias("shown"),
+            num_key.alias("num_key"), text_key.alias("text_key"))))
+    kept = F.filter(F.array(*entries), lambda x: x.isNotNull())
+    return df.select(F.explode(kept).alias("o")).select("o.*")
+
+
+def _top_per_check(rows: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each check in ``order``.
+
+    A ``row_number() <= n`` filter lets Spark keep only ``n`` rows per check
+    in every task before the shuffle, so one check with very many offenders
+    does not gather them in one task.
+    """
+    w = Window.partitionBy("check_no").orderBy(*order)
+    return rows.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n)
+
+
 def validate_with_detail(df: DataFrame, checks: Sequence[Check], level: str = "SUMMARY",
                          sample_size: int = 5) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Results at a chosen detail level, plus every offending row at ``COMPLETE``.
 
     ``BOOLEAN_ONLY`` keeps the flag; ``BASIC`` adds counts and a sample of
-    offending values; ``SUMMARY`` adds the most frequent offending values;
-    ``COMPLETE`` also returns, per row check, all offending rows as their own
-    DataFrame (never collected).
+    offending values (the first ``sample_size`` in value order); ``SUMMARY``
+    adds the most frequent offending values with their counts; ``COMPLETE``
+    also returns, per row check, all offending rows as their own DataFrame
+    (never collected).  Samples and value counts of all row checks come from
+    one scan.
     """
     if level not in DETAIL_LEVELS:
         raise ValueError(f"unknown detail level {level!r}; use one of {DETAIL_LEVELS}")
-    results = validate(df, checks)
+    numbered = number_checks(checks)
+    results = validate(df, numbered)
     base = ["check_no", "check_type", "column_name", "success"]
     if level == "BOOLEAN_ONLY":
         return results.select(*base), {}
-    numbered = {c.check_no if c.check_no is not None else i: c for i, c in enumerate(checks, start=1)}
-    row_checks = {no: c for no, c in numbered.items() if c.is_row_check}
-    samples = []
-    for no, c in row_checks.items():
-        value = offending_value(c)
-        offenders = unexpected_rows(df, c).select(value.alias("__v"))
-        top = offenders.orderBy(F.col("__v").asc_nulls_first()).limit(sample_size)
-        sample = top.agg(F.array_sort(F.collect_list(F.struct("__v", value_label(F.col("__v")).alias("shown"))))
-                         .alias("s")).select(F.lit(no).alias("check_no"),
-                                             F.transform("s", lambda x: x["shown"]).alias("partial_unexpected_list"))
+    usable = []
+    for c in numbered:
+        if c.is_row_check:
+            try:
+                analyse(df, c)
+                usable.append(c)
+            except Exception:  # a broken check has no offenders to show; its result row says why
+                continue
+    plain = [c for c in usable if c.check_type != "unique"]
+    parts = [offending_values(df, plain)] if plain else []
+    for c in usable:
+        if c.check_type == "unique":
+            value = offending_value(c)
+            num_key, text_key = _sort_keys(value, T.StringType())
+            parts.append(unexpected_rows(df, c).select(
+                F.lit(c.check_no).alias("check_no"), value_label(value).alias("shown"),
+                num_key.alias("num_key"), text_key.alias("text_key")))
+    out = results.select(*base, "element_count", "missing_count", "unexpected_count", "unexpected_percent",
+                         "observed_value", "observed_text", "error")
+    if parts:
+        offenders = parts[0]
+        for p in parts[1:]:
+            offenders = offenders.unionByName(p)
+        order = [F.col("num_key").asc_nulls_first(), F.col("text_key").asc_nulls_first()]
+        sample = _top_per_check(offenders, order, sample_size).groupBy("check_no").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("__rank", "shown"))), lambda x: x["shown"])
+            .alias("partial_unexpected_list"))
+        out = out.join(sample, "check_no", "left")
         if level in ("SUMMARY", "COMPLETE"):
-            counts = unexpected_value_counts(df, c, sample_size)
-            listed = counts.agg(F.array_sort(F.collect_list(F.struct("rank", "value", "count"))).alias("c")).select(
-                F.lit(no).alias("check_no"),
-                F.transform("c", lambda x: F.struct(x["value"].alias("value"), x["count"].alias("count")))
+            counted = offenders.groupBy("check_no", "shown").agg(F.count(F.lit(1)).alias("count"))
+            top = _top_per_check(counted, [F.desc("count"), F.asc("shown")], sample_size)
+            listed = top.groupBy("check_no").agg(
+                F.transform(F.array_sort(F.collect_list(F.struct("__rank", "shown", "count"))),
+                            lambda x: F.struct(x["shown"].alias("value"), x["count"].alias("count")))
                 .alias("partial_unexpected_counts"))
-            sample = sample.join(listed, "check_no")
-        samples.append(sample)
-    counts_cols = ["element_count", "missing_count", "unexpected_count", "unexpected_percent",
-                   "observed_value", "observed_text", "error"]
-    out = results.select(*base, *counts_cols)
-    if samples:
-        merged = samples[0]
-        for s in samples[1:]:
-            merged = merged.unionByName(s, allowMissingColumns=True)
-        out = out.join(merged, "check_no", "left")
-    complete = {no: unexpected_rows(df, c) for no, c in row_checks.items()} if level == "COMPLETE" else {}
+            out = out.join(listed, "check_no", "left")
+    complete = {c.check_no: unexpected_rows(df, c) for c in usable} if level == "COMPLETE" else {}
     return out.orderBy("check_no"), complete
+
+
+def offending_row_counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Per row check, the number of rows its offending-row table holds, from one scan.
+
+    (Uniqueness checks are counted through their own semi-join.)
+    """
+    numbered = [c for c in number_checks(checks) if c.is_row_check]
+    plain = [c for c in numbered if c.check_type != "unique"]
+    frames = []
+    if plain:
+        frames.append(offending_values(df, plain).groupBy("check_no").agg(
+            F.count(F.lit(1)).alias("unexpected_rows_returned")))
+    for c in numbered:
+        if c.check_type == "unique":
+            frames.append(unexpected_rows(df, c).agg(F.count(F.lit(1)).alias("unexpected_rows_returned"))
+                          .select(F.lit(c.check_no).alias("check_no"), "unexpected_rows_returned"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -12,6 +12,7 @@ from lakecheck.functions.names import column_name_mapping, normalize_column_name
 from lakecheck.operators import checks as C
 from lakecheck.operators.checkpoint import Pair, quality_report, run_checkpoint
 from lakecheck.operators.diagnostics import (
+    offending_row_counts,
     unexpected_rows,
     unexpected_sample,
     unexpected_value_counts,
@@ -217,38 +218,43 @@ DETAIL_SUITES = {
 }
 
 
+DETAIL_COLUMNS = {
+    "BOOLEAN_ONLY": ["check_no", "check_type", "column_name", "success"],
+    "BASIC": ["element_count", "missing_count", "unexpected_count", "unexpected_percent", "partial_unexpected_list"],
+    "SUMMARY": ["partial_unexpected_counts"],
+    "COMPLETE": ["unexpected_rows_returned"],
+}
+
+
 def results_at_each_detail_level(spark: SparkSession, root: str) -> DataFrame:
     """Validation results of people and order_documents at every detail level.
 
     One row per (table, level, check): the flag; counts and up to five
     offending values from BASIC on; the most frequent offending values from
     SUMMARY on; and at COMPLETE the number of offending rows returned in the
-    separate offending-row tables (equal to unexpected_count).
+    separate offending-row tables (equal to unexpected_count).  The fullest
+    level is computed once per table; lighter levels are its projections.
     """
     frames = []
     for name, suite in DETAIL_SUITES.items():
         df = table(spark, root, name)
-        for level in ("BOOLEAN_ONLY", "BASIC", "SUMMARY", "COMPLETE"):
-            results, complete = validate_with_detail(df, suite, level)
-            rows_returned = None
-            if complete:
-                counted = None
-                for no, rows in complete.items():
-                    c = rows.agg(F.count(F.lit(1)).alias("unexpected_rows_returned")).select(
-                        F.lit(no).alias("check_no"), "unexpected_rows_returned")
-                    counted = c if counted is None else counted.unionByName(c)
-                rows_returned = counted
-            out = results.select(F.lit(name).alias("table_name"), F.lit(level).alias("detail_level"), "*")
-            if rows_returned is not None:
-                out = out.join(rows_returned, "check_no", "left")
-            frames.append(out)
+        results, complete = validate_with_detail(df, suite, "COMPLETE")
+        counted = offending_row_counts(df, suite)
+        full = results.join(counted, "check_no", "left").withColumn(
+            "unexpected_rows_returned",
+            F.when(F.col("unexpected_count").isNotNull(), F.coalesce("unexpected_rows_returned", F.lit(0))))
+        shown: list[str] = []
+        for level, added in DETAIL_COLUMNS.items():
+            shown += added
+            frames.append(full.select(
+                F.lit(name).alias("table_name"), F.lit(level).alias("detail_level"),
+                *[F.col(c) if c in shown else F.lit(None).cast(full.schema[c].dataType).alias(c)
+                  for c in DETAIL_COLUMNS["BOOLEAN_ONLY"] + [x for k in list(DETAIL_COLUMNS)[1:]
+                                                             for x in DETAIL_COLUMNS[k]]]))
     merged = frames[0]
     for f in frames[1:]:
-        merged = merged.unionByName(f, allowMissingColumns=True)
-    return merged.select(
-        "table_name", "detail_level", "check_no", "check_type", "column_name", "success", "element_count",
-        "missing_count", "unexpected_count", "unexpected_percent", "partial_unexpected_list",
-        "partial_unexpected_counts", "unexpected_rows_returned")
+        merged = merged.unionByName(f)
+    return merged
 
 
 # -- metrics across runs, gated loads and drift --------------------------------
