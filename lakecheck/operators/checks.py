@@ -352,10 +352,12 @@ def row_predicates(df: DataFrame, check: Check) -> RowPredicates:
         missing = qcol(check.column).isNull()
         passes = range_predicate(value, dtype, check)
     elif t == "in_set":
-        field_type(df, check.column)
+        dtype = field_type(df, check.column)
         c = qcol(check.column)
         missing = c.isNull()
-        passes = c.isin([F.lit(v) for v in check.values]) if check.values else F.lit(False)
+        textual = check.values and all(isinstance(v, str) for v in check.values)
+        compared = c.cast("string") if textual and not isinstance(dtype, T.StringType) else c
+        passes = compared.isin([F.lit(v) for v in check.values]) if check.values else F.lit(False)
     elif t == "regex":
         field_type(df, check.column)
         c = qcol(check.column)

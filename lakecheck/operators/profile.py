@@ -293,10 +293,25 @@ def _js(value) -> str:
     return json.dumps(value, sort_keys=True, default=str)
 
 
+def _profile_row(df: DataFrame, chosen: list[str], texts: list[str], ranged: list[str],
+                 candidates: Sequence[tuple[str, str]]):
+    """One aggregate over one scan: row count, NULLs, bounds, lengths and pattern matches."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(chosen):
+        col = qcol(c)
+        aggs += [F.count_if(col.isNull()).alias(f"z_{i}"), F.count(col).alias(f"v_{i}")]
+        if c in ranged:
+            aggs += [F.min(col).alias(f"lo_{i}"), F.max(col).alias(f"hi_{i}")]
+        if c in texts:
+            aggs += [F.min(F.char_length(col)).alias(f"ln_{i}"), F.max(F.char_length(col)).alias(f"lx_{i}")]
+            aggs += [F.count_if(col.rlike(p)).alias(f"m_{i}_{j}") for j, (_, p) in enumerate(candidates)]
+    return df.agg(*aggs).first()
+
+
 def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinality_limit: int = 10,
                   exclude_checks: Sequence[str] = (), key: Sequence[str] | None = None,
                   not_null_only: bool = True, table_only: bool = False,
-                  semantic_types: Mapping[str, str] | None = None) -> DataFrame:
+                  semantic_types: Mapping[str, str] | None = None, estimation: str = "exact") -> DataFrame:
     """Build a complete suite from a profile of the whole table.
 
     Table level: exact row count and column set (all columns).  Per chosen
@@ -306,6 +321,11 @@ def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinali
     text; value set, distinct count and distinct ratio under the cardinality
     limit.  ``key`` adds a uniqueness check on a (compound) key.  Each row
     records the metric that justified the check.
+
+    Work: one aggregate for all counters, bounds, lengths and pattern
+    matches; one for distinct counts (``estimation="exact"``) or HyperLogLog
+    sketches (``"approximate"``, for very wide or large tables); and value
+    sets only for the columns the counts put under the limit.
     """
     spark = df.sparkSession
     excluded = set(exclude_checks)
@@ -318,14 +338,6 @@ def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinali
         if check_type not in excluded:
             rows.append((len(rows) + 1, check_type, column, _js(kwargs), metric, _js(value)))
 
-    shape = df.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.count_if(qcol(c).isNull()).alias(f"z_{i}") for i, c in enumerate(chosen)]).first()
-    n = shape["n"]
-    add("row_count", None, {"min": n, "max": n}, "table.row_count", n)
-    add("column_set", None, {"columns": df.columns, "exact": True}, "table.columns", df.columns)
-    if table_only:
-        return spark.createDataFrame(rows, SUITE_SCHEMA)
-
     def kind(c):
         if c in semantic:
             return semantic[c]
@@ -338,48 +350,55 @@ def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinali
             return "text"
         return "other"
 
-    temporal = [c for c in chosen if kind(c) in ("datetime", "numeric")]
-    texts = [c for c in chosen if kind(c) == "text"]
-    bounds = {}
-    if temporal:
-        r = df.agg(*[F.min(qcol(c)).alias(f"lo_{i}") for i, c in enumerate(temporal)],
-                   *[F.max(qcol(c)).alias(f"hi_{i}") for i, c in enumerate(temporal)]).first()
-        bounds = {c: (r[f"lo_{i}"], r[f"hi_{i}"]) for i, c in enumerate(temporal)}
-    lengths = {r["column_name"]: r for r in profile_lengths(df, texts).collect()} if texts else {}
-    patterns = {r["column_name"]: r for r in profile_patterns(df, texts).collect()} if texts else {}
-    card = {r["column_name"]: r for r in profile_cardinality(df, chosen).collect()}
+    work = [] if table_only else chosen
+    ranged = [c for c in work if kind(c) in ("datetime", "numeric")]
+    texts = [c for c in work if kind(c) == "text"]
+    prof = _profile_row(df, work, texts, ranged, CANDIDATE_PATTERNS)
+    n = prof["n"]
+    add("row_count", None, {"min": n, "max": n}, "table.row_count", n)
+    add("column_set", None, {"columns": df.columns, "exact": True}, "table.columns", df.columns)
+    if table_only:
+        return spark.createDataFrame(rows, SUITE_SCHEMA)
+
+    if estimation == "approximate":
+        distinct = screen_distinct(df, work)
+    elif estimation == "exact":
+        distinct = distinct_counts(df, work)
+    else:
+        raise ValueError(f"estimation is 'exact' or 'approximate', not {estimation!r}")
+    small = [c for c in work if distinct[c] <= cardinality_limit]
     sets = {}
-    small = [c for c in chosen if card[c]["distinct_count"] <= cardinality_limit]
     if small:
         sets = {r["column_name"]: r["value_set"] for r in profile_value_sets(df, cardinality_limit, small).collect()}
 
-    for i, c in enumerate(chosen):
-        nulls = shape[f"z_{i}"]
+    for i, c in enumerate(work):
+        nulls, present = prof[f"z_{i}"], prof[f"v_{i}"]
         if nulls == 0:
             add("not_null", c, {}, "column_values.nonnull.unexpected_count", 0)
         elif nulls == n and n > 0 and not not_null_only:
             add("expression", None, {"columns": [c], "expression": f"`{c}` IS NULL",
                                      "ignore_if_missing": "never"}, "column_values.null.count", nulls)
-        if c in bounds and bounds[c][0] is not None:
-            lo, hi = bounds[c]
+        if c in ranged and prof[f"lo_{i}"] is not None:
+            lo, hi = prof[f"lo_{i}"], prof[f"hi_{i}"]
             lo_v = lo.isoformat() if hasattr(lo, "isoformat") else lo
             hi_v = hi.isoformat() if hasattr(hi, "isoformat") else hi
             add("min", c, {"min": lo_v, "max": lo_v}, "column.min", lo_v)
             add("max", c, {"min": hi_v, "max": hi_v}, "column.max", hi_v)
             add("between", c, {"min": lo_v, "max": hi_v}, "column.min_max", [lo_v, hi_v])
-        if c in lengths and lengths[c]["min_length"] is not None:
-            lo, hi = lengths[c]["min_length"], lengths[c]["max_length"]
+        if c in texts and prof[f"ln_{i}"] is not None:
+            lo, hi = prof[f"ln_{i}"], prof[f"lx_{i}"]
             add("length", c, {"min": lo, "max": hi}, "column_values.length.min_max", [lo, hi])
-        if c in patterns and patterns[c]["suggest"]:
-            name = patterns[c]["best_pattern"]
-            add("regex", c, {"pattern": dict(CANDIDATE_PATTERNS)[name]}, f"column_values.match_regex.{name}", 1.0)
+            ratios = [prof[f"m_{i}_{j}"] / present for j in range(len(CANDIDATE_PATTERNS))]
+            best = max(range(len(ratios)), key=lambda j: (ratios[j], -j))
+            if ratios[best] == 1.0:
+                name, pattern = CANDIDATE_PATTERNS[best]
+                add("regex", c, {"pattern": pattern}, f"column_values.match_regex.{name}", 1.0)
         if c in sets:
-            d = card[c]
+            d = distinct[c]
             add("in_set", c, {"values": sets[c]}, "column.distinct_values", sets[c])
-            add("distinct_count", c, {"min": d["distinct_count"], "max": d["distinct_count"]},
-                "column.distinct_values.count", d["distinct_count"])
-            ratio = d["distinct_ratio"]
-            if ratio is not None:
+            add("distinct_count", c, {"min": d, "max": d}, "column.distinct_values.count", d)
+            if present:
+                ratio = d / present
                 add("distinct_ratio", c, {"min": ratio, "max": ratio}, "column.unique_proportion", ratio)
     if key:
         add("unique", ",".join(key), {"columns": list(key)}, "compound_columns.unique", None)

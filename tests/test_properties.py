@@ -89,6 +89,17 @@ def test_suggested_suite_passes_on_its_input(spark, sf_mid):
     assert {r.check_type for r in suite_rows} >= {"row_count", "column_set", "not_null", "length", "in_set"}
 
 
+def test_configured_taxi_suite_passes_on_its_input(spark, sf_mid):
+    taxi = spark.read.parquet(f"{sf_mid}/taxi_trips.parquet")
+    suite_rows = suggest_suite(taxi, ["passenger_count", "fare_amount", "tip_amount", "payment_type"],
+                               cardinality_limit=12, exclude_checks=["distinct_ratio"], not_null_only=False,
+                               estimation="approximate").collect()
+    checks = [C.from_stored(r.check_no, r.check_type, r.column_name, r.kwargs) for r in suite_rows]
+    failing = [(r.check_type, r.column_name, r.error) for r in validate(taxi, checks).collect() if not r.success]
+    assert not failing
+    assert "in_set" in {r.check_type for r in suite_rows}
+
+
 def test_kept_suite_holds_only_passing_checks(spark, sf_mid):
     kept = V.people_suite_without_failures(spark, sf_mid).collect()
     people = spark.read.parquet(f"{sf_mid}/people.parquet")
