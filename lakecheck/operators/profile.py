@@ -403,3 +403,40 @@ def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinali
     if key:
         add("unique", ",".join(key), {"columns": list(key)}, "compound_columns.unique", None)
     return spark.createDataFrame(rows, SUITE_SCHEMA)
+
+
+def suite_from_overview(suite_name: str, overview_rows: Sequence, columns: Sequence[str]) -> list[dict]:
+    """A basic suite from a column overview: exact shape, presence and uniqueness."""
+    checks = []
+    n = overview_rows[0]["row_count"] if overview_rows else 0
+    checks.append(("row_count", None, {"min": n, "max": n}))
+    checks.append(("column_set", None, {"columns": list(columns), "exact": True}))
+    for r in overview_rows:
+        if r["null_count"] == 0:
+            checks.append(("not_null", r["column_name"], {}))
+        if r["row_count"] > 0 and r["distinct_count"] == r["row_count"] - r["null_count"]:
+            checks.append(("unique", r["column_name"], {}))
+    return [{"suite_name": suite_name, "check_no": i, "check_type": t, "column_name": c,
+             "kwargs": json.dumps(k, sort_keys=True)} for i, (t, c, k) in enumerate(checks, start=1)]
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The same basic profile over several tables, with one generated suite per table.
+
+    Returns (overview, suites): one overview row per (table, column), and the
+    suite rows named ``<table>_profiled``.  Each table costs two aggregates;
+    only their per-column results reach the driver.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    overviews, suites = [], []
+    for name, df in tables.items():
+        rows = sorted(column_overview(df, name).collect(), key=lambda r: r["position"])
+        overviews += [tuple(r) for r in rows]
+        suites += suite_from_overview(f"{name}_profiled", rows, df.columns)
+    overview = spark.createDataFrame(
+        overviews, "table_name string, column_name string, position int, data_type string, row_count bigint, "
+                   "null_count bigint, distinct_count bigint")
+    suite = spark.createDataFrame(
+        [(x["suite_name"], x["check_no"], x["check_type"], x["column_name"], x["kwargs"]) for x in suites],
+        "suite_name string, check_no int, check_type string, column_name string, kwargs string")
+    return overview, suite

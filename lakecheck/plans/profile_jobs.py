@@ -9,7 +9,7 @@ from lakecheck.functions.names import normalize_column_names
 from lakecheck.operators import profile as P
 from lakecheck.operators.quantiles import approx_quantiles
 from lakecheck.operators.schema_checks import table_shape
-from lakecheck.operators.suites import SUITE_SCHEMA, store_suite
+from lakecheck.operators.suites import store_suite
 from lakecheck.plans.tables import table
 from lakecheck.session import new_run_folder
 
@@ -159,45 +159,18 @@ def taxi_configured_suite(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _suite_from_overview(name: str, overview_rows: list, columns: list[str]) -> list[tuple]:
-    """A basic generated suite from a column overview: shape, presence and cardinality."""
-    import json
-
-    rows = []
-    n = overview_rows[0]["row_count"] if overview_rows else 0
-    rows.append(("row_count", None, {"min": n, "max": n}))
-    rows.append(("column_set", None, {"columns": columns, "exact": True}))
-    for r in overview_rows:
-        if r["null_count"] == 0:
-            rows.append(("not_null", r["column_name"], {}))
-        if r["distinct_count"] == r["row_count"] - r["null_count"] and r["row_count"] > 0:
-            rows.append(("unique", r["column_name"], {}))
-    return [(f"{name}_profiled", 1, None, i, t, c, json.dumps(k, sort_keys=True), None)
-            for i, (t, c, k) in enumerate(rows, start=1)]
-
-
 def retail_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The same basic profile over five raw tables after name normalisation.
 
     One generated suite per table is stored in a suite table in the workspace.
     """
-    frames = []
-    suite_rows = []
-    for name in RETAIL_TABLES:
-        df = normalize_column_names(table(spark, root, name))
-        overview = P.column_overview(df, name)
-        rows = sorted(overview.collect(), key=lambda r: r["position"])
-        suite_rows += _suite_from_overview(name, rows, df.columns)
-        frames.append(spark.createDataFrame(rows, overview.schema))
-    saved = F.localtimestamp()
-    suites = spark.createDataFrame(suite_rows, SUITE_SCHEMA).withColumn("saved_at", saved)
-    store_suite(suites, new_run_folder(spark, "suites") + "/check_suites")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("table_name", "column_name", F.col("position").cast("int"), "data_type",
-                      F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"),
-                      F.col("distinct_count").cast("bigint"))
+    tables = {name: normalize_column_names(table(spark, root, name)) for name in RETAIL_TABLES}
+    overview, suites = P.profile_tables(tables)
+    stored = suites.select("suite_name", F.lit(1).alias("version"), F.localtimestamp().alias("saved_at"),
+                           "check_no", "check_type", "column_name", "kwargs",
+                           F.lit(None).cast("string").alias("meta"))
+    store_suite(stored, new_run_folder(spark, "suites") + "/check_suites")
+    return overview
 
 
 def product_csv_types(spark: SparkSession, root: str) -> DataFrame:

@@ -148,3 +148,26 @@ def test_stored_suite_reports_broken_checks(spark, sf_mid):
     sales = _pandas(sf_mid, "fact_sale")
     repeated = sales["SaleKey"].map(sales["SaleKey"].value_counts()) > 1
     assert rows[3].unexpected_count == int(repeated.sum())
+
+
+ARROW_TO_SPARK = {"string": "string", "large_string": "string", "int64": "bigint", "int32": "int",
+                  "double": "double", "date32[day]": "date", "timestamp[us]": "timestamp_ntz", "bool": "boolean"}
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd"])
+def test_retail_profiles_match_arrow(spark, request, which):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    root = request.getfixturevalue(which)
+    got = {(r.table_name, r.column_name): r for r in P.retail_profiles(spark, root).collect()}
+    for name in P.RETAIL_TABLES:
+        t = pq.read_table(f"{root}/{name}.parquet")
+        for position, field in enumerate(t.schema, start=1):
+            column = t.column(field.name)
+            r = got[(name, field.name)]
+            assert r.position == position
+            assert r.data_type == ARROW_TO_SPARK[str(field.type)]
+            assert r.row_count == t.num_rows
+            assert r.null_count == column.null_count
+            assert r.distinct_count == pc.count_distinct(column, mode="only_valid").as_py()
