@@ -23,6 +23,17 @@ def _get(v: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(v, path, kind)
 
 
+def with_parsed(df: DataFrame, payload: str = "payload", into: str = "__v") -> DataFrame:
+    """Add the payload parsed once into a variant column.
+
+    The variant is produced by a one-row generator, so the optimizer cannot
+    copy the parse into later filters and projections: each text is parsed
+    exactly once however many fields are read from it.
+    """
+    parsed = F.struct(F.try_parse_json(F.col(payload)).alias(into))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def payload_status(payload: Column, parsed: Column) -> Column:
     """``null``, ``invalid`` (not one complete JSON value), ``error`` or ``ok``.
 
@@ -45,11 +56,11 @@ def payload_status(payload: Column, parsed: Column) -> Column:
 
 def classify_payloads(df: DataFrame, payload: str = "payload", feed: str = "feed") -> DataFrame:
     """Add ``status`` and ``body_city_id`` (the body's own station id for ok rows)."""
-    parsed = F.try_parse_json(F.col(payload))
+    parsed = F.col("__v")
     body_id = F.when(F.col(feed) == "forecast", _get(parsed, "$.city.id", "bigint")).otherwise(
         _get(parsed, "$.id", "bigint"))
     return (
-        df.withColumn("__v", parsed)
+        with_parsed(df, payload)
         .withColumn("status", payload_status(F.col(payload), F.col("__v")))
         .withColumn("body_city_id", F.when(F.col("status") == STATUS_OK, body_id.cast("bigint")))
         .drop("__v")
@@ -95,7 +106,7 @@ def split_current(df: DataFrame, load_time: dt.datetime) -> tuple[DataFrame, Dat
     Valid rows are JSON objects with an ``id``; each becomes one typed row.
     NULL, invalid and error bodies are quarantined with their run and status.
     """
-    parsed = df.where(F.col("feed") == "current").withColumn("__v", F.try_parse_json("payload"))
+    parsed = with_parsed(df.where(F.col("feed") == "current"))
     status = payload_status(F.col("payload"), F.col("__v"))
     valid = (status == STATUS_OK) & _get(F.col("__v"), "$.id", "bigint").isNotNull()
     marked = parsed.withColumn("__ok", F.coalesce(valid, F.lit(False))).withColumn("status", status)
@@ -152,7 +163,7 @@ def split_forecast(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     Valid responses are JSON objects with a ``city`` object; an empty or
     missing step list gives no rows.  Steps are numbered from 0.
     """
-    parsed = df.where(F.col("feed") == "forecast").withColumn("__v", F.try_parse_json("payload"))
+    parsed = with_parsed(df.where(F.col("feed") == "forecast"))
     status = payload_status(F.col("payload"), F.col("__v"))
     has_city = _get(F.col("__v"), "$.city", "map<string,variant>").isNotNull()
     marked = parsed.withColumn("__ok", F.coalesce((status == STATUS_OK) & has_city, F.lit(False))).withColumn(
