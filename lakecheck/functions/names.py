@@ -38,14 +38,16 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 
 def column_name_mapping(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per column of each table: table_name, position, original and new name.
+    """Rename each table's columns and report, per column, table_name, position, original and new name.
 
-    Only schemas are read, so this runs no job over the data.
+    Only schemas are involved (the renamed tables are projections of the
+    originals), so this runs no job over the data; colliding names raise
+    :class:`ColumnNameCollision`.
     """
     rows = []
     for table_name, df in tables.items():
-        new_names = normalized_names(df.columns)
-        for position, (original, new) in enumerate(zip(df.columns, new_names), start=1):
+        renamed = normalize_column_names(df)
+        for position, (original, new) in enumerate(zip(df.columns, renamed.columns), start=1):
             rows.append((table_name, position, original, new))
     return spark.createDataFrame(
         rows, "table_name string, position int, original_name string, normalized_name string"

@@ -252,6 +252,8 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         if branch is not None:
             frames.append(branch)
     frames += [_unique_branch(df, c) for c in uniques]
+    if not frames:
+        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)

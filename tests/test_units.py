@@ -225,3 +225,7 @@ def test_replayed_micro_batch_adds_nothing(spark):
     rows = sorted(tuple(r) for r in L.read_gold(spark, lake, "Sales").collect())
     assert rows == [("r0", dt.date(2020, 1, 1)), ("r1", dt.date(2024, 1, 15)), ("r1", dt.date(2024, 1, 15)),
                     ("r1", dt.date(2024, 1, 15))]
+
+
+def test_empty_suite_gives_no_rows(edge):
+    assert validate(edge, []).count() == 0
