@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import qcol
 
 # Candidate types, narrowest first.
@@ -54,6 +55,6 @@ def infer_types(df: DataFrame, share: float = 0.95) -> DataFrame:
                 best, best_share = kind, ok / n
                 break
         rows.append((c, i + 1, strict, best, best_share, n))
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, position int, inferred_type string, best_type string, "
+    return literal_rows(
+        df.sparkSession, rows, "column_name string, position int, inferred_type string, best_type string, "
               "best_type_share double, non_null bigint")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakecheck.functions.literal import literal_rows
+
 
 class ColumnNameCollision(ValueError):
     """Two source columns map to the same normalised name."""
@@ -49,6 +51,6 @@ def column_name_mapping(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
         renamed = normalize_column_names(df)
         for position, (original, new) in enumerate(zip(df.columns, renamed.columns), start=1):
             rows.append((table_name, position, original, new))
-    return spark.createDataFrame(
-        rows, "table_name string, position int, original_name string, normalized_name string"
+    return literal_rows(
+        spark, rows, "table_name string, position int, original_name string, normalized_name string"
     )

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import Check
 from lakecheck.operators.suites import load_suite
 from lakecheck.operators.validate import RESULT_SCHEMA, number_checks, validate
@@ -78,7 +79,7 @@ def _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time
         version, checks = load_suite(suites, pair.suite_name)
         for r in evaluate_resilient(pair.table, checks):
             rows.append((pair.asset, pair.suite_name, version, pipeline_stage, run_id, run_name, run_time, *r))
-    history = spark.createDataFrame(rows, HISTORY_SCHEMA).withColumn("run_date", F.to_date("run_time"))
+    history = literal_rows(spark, rows, HISTORY_SCHEMA).withColumn("run_date", F.to_date("run_time"))
     (history.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "run_id").parquet(history_path))
     stored = spark.read.parquet(history_path).where(F.col("run_id") == run_id)

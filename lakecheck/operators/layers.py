@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.sources.files import run_filter
 from lakecheck.sinks.writers import (
     check_schema_compatible,
@@ -92,13 +93,13 @@ def delivery(bronze: DataFrame, runs: Sequence[str] | DataFrame) -> DataFrame:
         return selected
     extra = [run for run, n in repeated.items() for _ in range(n - 1)]
     again = bronze.where(run_filter(sorted(repeated), RUN_COLUMN)).join(
-        F.broadcast(bronze.sparkSession.createDataFrame([(r,) for r in extra], f"{RUN_COLUMN} string")),
+        F.broadcast(literal_rows(bronze.sparkSession, [(r,) for r in extra], f"{RUN_COLUMN} string")),
         RUN_COLUMN).select(*bronze.columns)
     return selected.unionByName(again)
 
 
 def runs_frame(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(r,) for r in runs], f"{RUN_COLUMN} string")
+    return literal_rows(spark, [(r,) for r in runs], f"{RUN_COLUMN} string")
 
 
 def load_incremental(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse,
@@ -242,8 +243,8 @@ def refresh_tables(spark: SparkSession, definitions: Mapping[str, DataFrame], fo
         except Exception as exc:  # a failed table is logged; the others still refresh
             status, error = "failed", f"{type(exc).__name__}: {exc}"[:1000]
         log_rows.append((refresh_id, table_name, path, status, error, at))
-    log = spark.createDataFrame(
-        log_rows, "refresh_id string, table_name string, path string, status string, error string, "
+    log = literal_rows(
+        spark, log_rows, "refresh_id string, table_name string, path string, status string, error string, "
                   "refreshed_at timestamp_ntz")
     log.coalesce(1).write.mode("append").parquet(log_path)
     return log

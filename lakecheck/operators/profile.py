@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import qcol
 from lakecheck.operators.quantiles import exact_quantiles
 
@@ -162,7 +163,7 @@ def profile_value_sets(df: DataFrame, limit: int = 10, columns: Sequence[str] |
     cols = list(columns) if columns is not None else df.columns
     estimates = screen_distinct(df, cols)
     near = [c for c in cols if estimates[c] <= 2 * limit + 10]
-    empty = df.sparkSession.createDataFrame([], "column_name string, value_set array<string>")
+    empty = literal_rows(df.sparkSession, [], "column_name string, value_set array<string>")
     if not near:
         return empty
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -192,8 +193,8 @@ def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: non-NULL count, bounds, mean and exact quartiles."""
     stats = exact_quantiles(df, columns, QUARTILES)
     rows = [(c, s["n"], s["min"], s["max"], s["mean"], *s["quantiles"]) for c, s in stats.items()]
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, non_null bigint, min_value double, max_value double, mean double, "
+    return literal_rows(
+        df.sparkSession, rows, "column_name string, non_null bigint, min_value double, max_value double, mean double, "
               "q1 double, median double, q3 double")
 
 
@@ -212,7 +213,7 @@ def profile_robust_ranges(df: DataFrame, columns: Sequence[str], fence: float =
             continue
         iqr = q3 - q1
         rows.append((c, q1, q3, max(s["min"], q1 - fence * iqr), min(s["max"], q3 + fence * iqr)))
-    fences = df.sparkSession.createDataFrame(rows, "column_name string, q1 double, q3 double, lower double, upper double")
+    fences = literal_rows(df.sparkSession, rows, "column_name string, q1 double, q3 double, lower double, upper double")
     aggs = []
     for i, (c, _, _, lo, hi) in enumerate(rows):
         v = qcol(c).cast("double")
@@ -248,8 +249,8 @@ def approx_distinct_screen(df: DataFrame, candidate_limit: int = 20, rsd: float
     recount = [c for c in cols if 0 < estimates[c] <= max(exact_below, candidate_limit * (1 + 4 * rsd) + 1)]
     estimates.update(distinct_counts(df, recount))
     rows = [(c, non_null[c], estimates[c], estimates[c] <= candidate_limit) for c in cols]
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, non_null bigint, approx_distinct bigint, candidate boolean")
+    return literal_rows(
+        df.sparkSession, rows, "column_name string, non_null bigint, approx_distinct bigint, candidate boolean")
 
 
 def column_overview(df: DataFrame, table_name: str) -> DataFrame:
@@ -358,7 +359,7 @@ def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinali
     add("row_count", None, {"min": n, "max": n}, "table.row_count", n)
     add("column_set", None, {"columns": df.columns, "exact": True}, "table.columns", df.columns)
     if table_only:
-        return spark.createDataFrame(rows, SUITE_SCHEMA)
+        return literal_rows(spark, rows, SUITE_SCHEMA)
 
     if estimation == "approximate":
         distinct = screen_distinct(df, work)
@@ -402,7 +403,7 @@ def suggest_suite(df: DataFrame, columns: Sequence[str] | None = None, cardinali
                 add("distinct_ratio", c, {"min": ratio, "max": ratio}, "column.unique_proportion", ratio)
     if key:
         add("unique", ",".join(key), {"columns": list(key)}, "compound_columns.unique", None)
-    return spark.createDataFrame(rows, SUITE_SCHEMA)
+    return literal_rows(spark, rows, SUITE_SCHEMA)
 
 
 def suite_from_overview(suite_name: str, overview_rows: Sequence, columns: Sequence[str]) -> list[dict]:
@@ -433,10 +434,10 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFram
         rows = sorted(column_overview(df, name).collect(), key=lambda r: r["position"])
         overviews += [tuple(r) for r in rows]
         suites += suite_from_overview(f"{name}_profiled", rows, df.columns)
-    overview = spark.createDataFrame(
-        overviews, "table_name string, column_name string, position int, data_type string, row_count bigint, "
+    overview = literal_rows(
+        spark, overviews, "table_name string, column_name string, position int, data_type string, row_count bigint, "
                    "null_count bigint, distinct_count bigint")
-    suite = spark.createDataFrame(
-        [(x["suite_name"], x["check_no"], x["check_type"], x["column_name"], x["kwargs"]) for x in suites],
+    suite = literal_rows(
+        spark, [(x["suite_name"], x["check_no"], x["check_type"], x["column_name"], x["kwargs"]) for x in suites],
         "suite_name string, check_no int, check_type string, column_name string, kwargs string")
     return overview, suite

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import qcol
 
 DEFAULT_ACCURACY = 100_000
@@ -70,7 +71,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             brackets.append((c, qi, k, min(k + 1, n - 1), lo, hi))
     found: dict[tuple[str, int], tuple] = {}
     if brackets:
-        br = spark.createDataFrame(brackets, "column_name string, qi int, k long, k1 long, lo double, hi double")
+        br = literal_rows(spark, brackets, "column_name string, qi int, k long, k1 long, lo double, hi double")
         joined = values.join(F.broadcast(br), "column_name")
         below = joined.groupBy("column_name", "qi").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
         inside = (joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
+
 
 def spark_type_name(df: DataFrame, column: str) -> str | None:
     """Spark type class name of a top-level column (``IntegerType``), or None."""
@@ -20,7 +22,7 @@ def column_exists_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per name: whether a top-level column has exactly that name."""
     present = set(df.columns)
     rows = [(n, n in present) for n in names]
-    return df.sparkSession.createDataFrame(rows, "column_name string, success boolean")
+    return literal_rows(df.sparkSession, rows, "column_name string, success boolean")
 
 
 def column_type_report(df: DataFrame, expected: Iterable[tuple[str, str]]) -> DataFrame:
@@ -29,8 +31,8 @@ def column_type_report(df: DataFrame, expected: Iterable[tuple[str, str]]) -> Da
     for column, type_name in expected:
         observed = spark_type_name(df, column)
         rows.append((column, type_name, observed, observed is not None and observed == type_name))
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, expected_type string, observed_type string, success boolean"
+    return literal_rows(
+        df.sparkSession, rows, "column_name string, expected_type string, observed_type string, success boolean"
     )
 
 
@@ -46,8 +48,8 @@ def column_set_report(df: DataFrame, columns: Iterable[str], exact_modes=(False,
     missing = sorted(wanted - present)
     extra = sorted(present - wanted)
     rows = [(exact, not missing and (not exact or not extra), missing, extra) for exact in exact_modes]
-    return df.sparkSession.createDataFrame(
-        rows, "exact boolean, success boolean, missing array<string>, extra array<string>"
+    return literal_rows(
+        df.sparkSession, rows, "exact boolean, success boolean, missing array<string>, extra array<string>"
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import (
     SCHEMA_CHECKS,
     Check,
@@ -253,7 +254,7 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             frames.append(branch)
     frames += [_unique_branch(df, c) for c in uniques]
     if not frames:
-        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
+        return literal_rows(df.sparkSession, [], RESULT_SCHEMA)
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)

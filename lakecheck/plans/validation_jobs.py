@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
 from lakecheck.functions.names import column_name_mapping, normalize_column_names
 from lakecheck.operators import checks as C
 from lakecheck.operators.checkpoint import Pair, quality_report, run_checkpoint
@@ -315,7 +316,7 @@ def gated_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     per-check result is appended to the history.
     """
     sales = table(spark, root, "fact_sale")
-    runs = sales.select("run_path").distinct().unionByName(spark.createDataFrame([(EMPTY_RUN,)], "run_path string"))
+    runs = sales.select("run_path").distinct().unionByName(literal_rows(spark, [(EMPTY_RUN,)], "run_path string"))
     lake = new_run_folder(spark, "gated")
     results = validate_by_group(sales, DELIVERY_CHECKS, ["run_path"])
     results.write.mode("append").parquet(f"{lake}/history/delivery_checks")

@@ -27,10 +27,13 @@ def test_counter_suite_reads_only_checked_columns(spark, sf_small):
 
 def test_no_python_evaluation_in_job_plans(spark, sf_small):
     for job in (check_jobs.dropoff_not_before_pickup, check_jobs.paid_passenger_trips,
+                check_jobs.sale_column_types, check_jobs.taxi_column_set,
                 model_jobs.sales_by_territory_month, validation_jobs.non_standard_order_lines,
-                validation_jobs.gender_offender_counts):
+                validation_jobs.gender_offender_counts, validation_jobs.checkpoint_run,
+                validation_jobs.gated_incremental_load):
         plan = _plan(job(spark, sf_small))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "ExistingRDD" not in plan, "rows shipped through Python workers"
 
 
 def test_year_filter_reaches_the_scan(spark, sf_small):
