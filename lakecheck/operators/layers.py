@@ -61,6 +61,7 @@ class Lakehouse:
 
     root: str
     gold_partitions: Mapping[str, Sequence[str]] = field(default_factory=lambda: dict(GOLD_PARTITIONS))
+    fmt: str = "parquet"
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -113,15 +114,15 @@ def load_incremental(spark: SparkSession, bronze: Mapping[str, DataFrame], lake:
     """
     deliveries = {name: delivery(df, runs) for name, df in bronze.items()}
     for name, df in deliveries.items():
-        check_schema_compatible(df, stored_schema(spark, lake.silver(name)), allow_new_columns=False)
+        check_schema_compatible(df, stored_schema(spark, lake.silver(name), fmt=lake.fmt), allow_new_columns=False)
     for name, df in deliveries.items():
-        write_append(df, lake.silver(name))
+        write_append(df, lake.silver(name), fmt=lake.fmt)
 
 
 def load_full(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse, run: str) -> None:
     """Replace every silver table, rows and schema, with the delivery of one run."""
     for name, df in bronze.items():
-        write_overwrite(delivery(df, [run]), lake.silver(name))
+        write_overwrite(delivery(df, [run]), lake.silver(name), fmt=lake.fmt)
 
 
 def load(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse, runs: Sequence[str],
@@ -142,12 +143,12 @@ def load(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse,
 
 
 def read_silver(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
-    return spark.read.parquet(lake.silver(table))
+    return spark.read.format(lake.fmt).load(lake.silver(table))
 
 
 def read_gold(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
     """A gold table's rows, without the ``load_id`` bookkeeping column."""
-    df = spark.read.parquet(lake.gold(table))
+    df = spark.read.format(lake.fmt).load(lake.gold(table))
     return df.drop(LOAD_ID) if LOAD_ID in df.columns else df
 
 
@@ -155,9 +156,10 @@ def write_gold(df: DataFrame, lake: Lakehouse, table: str) -> None:
     """Overwrite a gold table; partitioned tables get the batch ``load_id``."""
     keys = tuple(lake.gold_partitions.get(table, ()))
     if keys:
-        write_partitioned(df.withColumn(LOAD_ID, F.lit(BATCH_LOAD_ID)), lake.gold(table), (*keys, LOAD_ID))
+        write_partitioned(df.withColumn(LOAD_ID, F.lit(BATCH_LOAD_ID)), lake.gold(table), (*keys, LOAD_ID),
+                          fmt=lake.fmt)
     else:
-        write_overwrite(df, lake.gold(table))
+        write_overwrite(df, lake.gold(table), fmt=lake.fmt)
 
 
 def publish_gold(spark: SparkSession, lake: Lakehouse, mapping: Mapping[str, str] = GOLD_NAMES) -> DataFrame:

@@ -14,7 +14,9 @@
 * :func:`write_snapshot` writes a compressed copy that never replaces an
   existing one.
 
-Overwrites are not atomic on plain Parquet: one writer per table is assumed.
+Every writer takes ``fmt`` (``parquet`` by default; ``delta`` where the Delta
+Lake package is installed, which makes overwrites atomic).  Overwrites are not
+atomic on plain Parquet: one writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -35,14 +37,14 @@ class SchemaConflict(ValueError):
     """A frame's column types do not match the stored table's."""
 
 
-def stored_schema(spark: SparkSession, path: str, merged: bool = False) -> T.StructType | None:
-    """The schema of a stored Parquet table, or None when there is none yet.
+def stored_schema(spark: SparkSession, path: str, merged: bool = False, fmt: str = "parquet") -> T.StructType | None:
+    """The schema of a stored table, or None when there is none yet.
 
-    ``merged`` unions the schemas of all files (needed only for tables written
-    with schema merges; it reads every file footer).
+    ``merged`` unions the schemas of all Parquet files (needed only for tables
+    written with schema merges; it reads every file footer).
     """
     try:
-        return spark.read.option("mergeSchema", merged).parquet(path).schema
+        return spark.read.format(fmt).option("mergeSchema", merged).load(path).schema
     except AnalysisException:
         return None
 
@@ -61,49 +63,51 @@ def check_schema_compatible(df: DataFrame, existing: T.StructType | None, allow_
             raise SchemaConflict(f"column {f.name!r} is not in the table; append with schema merge")
 
 
-def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Append rows; repeated input is stored again."""
-    check_schema_compatible(df, stored_schema(df.sparkSession, path), allow_new_columns=False)
-    writer = df.write.mode("append")
+    check_schema_compatible(df, stored_schema(df.sparkSession, path, fmt=fmt), allow_new_columns=False)
+    writer = df.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
-def write_merge_schema(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_merge_schema(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Append rows, admitting new columns; conflicting types are refused."""
-    check_schema_compatible(df, stored_schema(df.sparkSession, path, merged=True), allow_new_columns=True)
-    writer = df.write.mode("append")
+    check_schema_compatible(df, stored_schema(df.sparkSession, path, merged=True, fmt=fmt), allow_new_columns=True)
+    writer = df.write.format(fmt).mode("append").option("mergeSchema", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
+def read_merged(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a table written with schema merges."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.read.format(fmt).option("mergeSchema", True).load(path)
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Replace the table's rows and schema."""
     if partition_by:
-        write_partitioned(df, path, partition_by, mode="overwrite")
+        write_partitioned(df, path, partition_by, mode="overwrite", fmt=fmt)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.format(fmt).mode("overwrite").option("overwriteSchema", True).save(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, fmt: str = "parquet") -> None:
     """Write partitioned by ``partition_by``.
 
     ``dynamic`` replaces only the partitions present in ``df`` (used for
     idempotent micro-batch writes).
     """
     rebalanced = df.hint("rebalance", *partition_by)
-    writer = rebalanced.write.mode(mode).partitionBy(*partition_by)
+    writer = rebalanced.write.format(fmt).mode(mode).partitionBy(*partition_by)
+    if mode == "overwrite" and not dynamic:
+        writer = writer.option("overwriteSchema", True)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.save(path)
 
 
 def land_text(df: DataFrame, path: str, body: str, partition_by: Sequence[str]) -> None:
@@ -131,10 +135,10 @@ class SnapshotExists(FileExistsError):
     """A snapshot of that name was taken before."""
 
 
-def write_snapshot(df: DataFrame, path: str, compression: str = "zstd") -> None:
+def write_snapshot(df: DataFrame, path: str, compression: str = "zstd", fmt: str = "parquet") -> None:
     """Write a compressed copy; fail, leaving the earlier copy intact, if ``path`` exists."""
     try:
-        df.write.mode("errorifexists").option("compression", compression).parquet(path)
+        df.write.format(fmt).mode("errorifexists").option("compression", compression).save(path)
     except AnalysisException as exc:
         if "PATH_ALREADY_EXISTS" in str(exc) or "already exists" in str(exc):
             raise SnapshotExists(path) from exc

@@ -29,6 +29,16 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def scan_lake_table(spark: SparkSession, path_or_name: str, fmt: str = "parquet") -> DataFrame:
+    """The current contents of a lake table, by path or by catalog name.
+
+    A name without a path separator is looked up in the session catalog.
+    """
+    if "/" not in path_or_name and ":" not in path_or_name:
+        return spark.table(path_or_name)
+    return spark.read.format(fmt).load(path_or_name)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a header line.  Without a schema every column is a string."""
     reader = spark.read.option("header", True)

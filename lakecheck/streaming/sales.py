@@ -42,7 +42,7 @@ def gold_batch_writer(lake: Lakehouse, table: str, stream_name: str, partition_b
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(LOAD_ID, F.lit(f"{stream_name}-{batch_id}"))
-        write_partitioned(tagged, path, (*partition_by, LOAD_ID), mode="overwrite", dynamic=True)
+        write_partitioned(tagged, path, (*partition_by, LOAD_ID), mode="overwrite", dynamic=True, fmt=lake.fmt)
 
     return write
 
