@@ -163,7 +163,7 @@ def validate_with_detail(df: DataFrame, checks: Sequence[Check], level: str = "S
                 .alias("partial_unexpected_counts"))
             out = out.join(listed, "check_no", "left")
     complete = {c.check_no: unexpected_rows(df, c) for c in usable} if level == "COMPLETE" else {}
-    return out.orderBy("check_no"), complete
+    return out.coalesce(1).sortWithinPartitions("check_no"), complete
 
 
 def offending_row_counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -258,7 +258,9 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
-    return result.orderBy("check_no")
+    # One small row per check: gather them in one partition and sort there,
+    # without the sampling job and exchange of a global sort.
+    return result.coalesce(1).sortWithinPartitions("check_no")
 
 
 def validation_verdict(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
