@@ -140,16 +140,26 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _sketch_rows(df: DataFrame, columns: Sequence[str], rsd: float) -> dict[str, tuple[int, int]]:
+    """Per column (non-NULL count, HyperLogLog++ distinct estimate), one pass.
+
+    Values are unpivoted to (column, 64-bit hash) rows so that each column gets
+    one sketch per task; one wide aggregate of many sketches is far slower.
+    """
+    hashed = [F.struct(F.lit(c).alias("column_name"), F.xxhash64(qcol(c)).alias("h"),
+                       qcol(c).isNotNull().alias("present")) for c in columns]
+    rows = (df.select(F.inline(F.array(*hashed))).where("present")
+            .groupBy("column_name").agg(F.count(F.lit(1)).alias("non_null"),
+                                        F.approx_count_distinct("h", rsd).alias("approx")).collect())
+    found = {r["column_name"]: (r["non_null"], r["approx"]) for r in rows}
+    return {c: found.get(c, (0, 0)) for c in columns}
+
+
 def screen_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> dict[str, int]:
     """HyperLogLog++ estimates of distinct non-NULL values, one sketch per column, one pass."""
     if not columns:
         return {}
-    hashed = [F.struct(F.lit(c).alias("column_name"), F.xxhash64(qcol(c)).alias("h"),
-                       qcol(c).isNotNull().alias("present")) for c in columns]
-    rows = (df.select(F.inline(F.array(*hashed))).where("present")
-            .groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx")).collect())
-    found = {r["column_name"]: r["approx"] for r in rows}
-    return {c: found.get(c, 0) for c in columns}
+    return {c: approx for c, (_, approx) in _sketch_rows(df, columns, rsd).items()}
 
 
 def profile_value_sets(df: DataFrame, limit: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
@@ -230,25 +240,18 @@ def approx_distinct_screen(df: DataFrame, candidate_limit: int = 20, rsd: float
                            exact_below: int = 1000) -> DataFrame:
     """Cheap distinct-count screen of every column.
 
-    Values are unpivoted to ``(column, 64-bit hash)`` rows and one
-    HyperLogLog++ sketch per column is built (relative standard error
-    ``rsd``), with exact non-NULL counts, in one pass.  Then the columns
-    estimated at ``exact_below`` values or fewer are counted exactly (cheap:
-    partial aggregation collapses them), so small counts are exact and the
-    candidate flag (``approx_distinct <= candidate_limit``) is dependable.
+    One pass builds a HyperLogLog++ sketch per column (relative standard error
+    ``rsd``) with exact non-NULL counts.  Then the columns estimated at
+    ``exact_below`` values or fewer are counted exactly (cheap: partial
+    aggregation collapses them), so small counts are exact and the candidate
+    flag (``approx_distinct <= candidate_limit``) is dependable.
     """
     cols = df.columns
-    hashed = [F.struct(F.lit(c).alias("column_name"), F.xxhash64(qcol(c)).alias("h"),
-                       qcol(c).isNotNull().alias("present")) for c in cols]
-    sketches = (df.select(F.inline(F.array(*hashed))).where("present")
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("non_null"),
-                                            F.approx_count_distinct("h", rsd).alias("approx"))).collect()
-    found = {r["column_name"]: r for r in sketches}
-    estimates = {c: found[c]["approx"] if c in found else 0 for c in cols}
-    non_null = {c: found[c]["non_null"] if c in found else 0 for c in cols}
+    sketches = _sketch_rows(df, cols, rsd)
+    estimates = {c: approx for c, (_, approx) in sketches.items()}
     recount = [c for c in cols if 0 < estimates[c] <= max(exact_below, candidate_limit * (1 + 4 * rsd) + 1)]
     estimates.update(distinct_counts(df, recount))
-    rows = [(c, non_null[c], estimates[c], estimates[c] <= candidate_limit) for c in cols]
+    rows = [(c, sketches[c][0], estimates[c], estimates[c] <= candidate_limit) for c in cols]
     return literal_rows(
         df.sparkSession, rows, "column_name string, non_null bigint, approx_distinct bigint, candidate boolean")
 
