@@ -347,14 +347,25 @@ SAMPLE_SIZE = 10_000
 
 
 def people_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Fit four checks to the first 10,000 people by id, then validate the whole table with them."""
+    """Fit four checks to the first 10,000 people by id, then validate the whole table with them.
+
+    The sample is found without moving whole rows to one task: a top-k over the
+    id column alone gives the 10,000th id, and the sample's metrics are
+    aggregated over the rows with an id up to it (a filter that reaches the
+    scan).  Rows repeating an id are identical, so the extra copies of the last
+    id change no minimum, maximum or value set; the sample's size is
+    ``min(10,000, rows up to the cut)``.
+    """
     people = table(spark, root, "people")
-    sample = people.orderBy("id").limit(SAMPLE_SIZE)
+    cut = (people.select("id").where(F.col("id").isNotNull()).orderBy("id").limit(SAMPLE_SIZE)
+           .agg(F.max("id").alias("cut")).first()["cut"])
+    sample = people.where(F.col("id") <= F.lit(cut)) if cut is not None else people.where(F.lit(False))
     fit = sample.agg(
         F.count(F.lit(1)).alias("n"), F.min("birthDate").alias("lo"), F.max("birthDate").alias("hi"),
         F.sort_array(F.collect_set("gender")).alias("genders"),
         F.min(F.char_length("lastName")).alias("len_lo"), F.max(F.char_length("lastName")).alias("len_hi")).first()
-    suite = [C.row_count(fit["n"], fit["n"]).numbered(1)]
+    size = min(SAMPLE_SIZE, fit["n"])
+    suite = [C.row_count(size, size).numbered(1)]
     if fit["lo"] is not None:
         suite.append(C.between("birthDate", fit["lo"], fit["hi"]).numbered(2))
     suite.append(C.in_set("gender", fit["genders"] or []).numbered(3))
