@@ -229,3 +229,27 @@ def test_replayed_micro_batch_adds_nothing(spark):
 
 def test_empty_suite_gives_no_rows(edge):
     assert validate(edge, []).count() == 0
+
+
+def test_file_readers(spark):
+    import os
+
+    from lakecheck.sources.files import scan_csv, scan_csv_inferred, scan_json_documents, scan_lake_table
+
+    folder = new_run_folder(spark, "files")
+    os.makedirs(f"{folder}/csv dir", exist_ok=True)
+    # Made-up product rows for the test, with a header holding spaces and a leading-space key.
+    with open(f"{folder}/csv dir/products.csv", "w", encoding="utf-8") as fh:
+        fh.write("Product Key,Unit Cost,Launch Date\n 10001,1.5,2021-01-02\n10002,2.25,2021-03-04\n")
+    text = scan_csv(spark, f"{folder}/csv dir/products.csv")
+    assert [f.dataType.simpleString() for f in text.schema.fields] == ["string"] * 3
+    assert text.first()["Product Key"] == " 10001"
+    typed = scan_csv_inferred(spark, f"{folder}/csv dir/products.csv")
+    assert dict(typed.dtypes)["Unit Cost"] == "double"
+    os.makedirs(f"{folder}/json", exist_ok=True)
+    with open(f"{folder}/json/doc.json", "w", encoding="utf-8") as fh:
+        fh.write('{\n  "id": 7,\n  "city": {"name": "Zürich", "coord": {"lat": 47.4}},\n  "list": [1, 2]\n}\n')
+    doc = scan_json_documents(spark, f"{folder}/json").first()
+    assert (doc["id"], doc["city"]["name"], doc["city"]["coord"]["lat"], list(doc["list"])) == (7, "Zürich", 47.4, [1, 2])
+    typed.write.parquet(f"{folder}/lake/products")
+    assert scan_lake_table(spark, f"{folder}/lake/products").count() == 2
