@@ -29,7 +29,6 @@ from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import (
     SCHEMA_CHECKS,
     Check,
-    _bound_literal,
     _numeric_view,
     analyse,
     field_type,
@@ -278,18 +277,6 @@ def range_ok(value: Column, check: Check, dtype: T.DataType = T.DoubleType()) ->
     return _bounded(value, dtype, check)
 
 
-__all__ = [
-    "RESULT_SCHEMA",
-    "RESULT_COLUMNS",
-    "validate",
-    "validation_verdict",
-    "number_checks",
-    "row_outcome",
-    "range_ok",
-    "_bound_literal",
-]
-
-
 def validate_by_group(df: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
     """Evaluate row checks separately for every group of ``by`` in one aggregate.
 
