@@ -442,17 +442,3 @@ def with_parameters(check: Check, **values) -> Check:
         return bound
 
     return replace(check, min=fill(check.min), max=fill(check.max))
-
-
-def select_columns(columns: Sequence[str], include: Sequence[str] | None = None,
-                   exclude: Sequence[str] = (), include_suffixes: Sequence[str] = (),
-                   exclude_suffixes: Sequence[str] = ()) -> list[str]:
-    """Columns chosen by name or suffix, in table order (for profiling a subset)."""
-    chosen = []
-    for c in columns:
-        wanted = (include is None and not include_suffixes) or (include is not None and c in include) or \
-            any(c.endswith(s) for s in include_suffixes)
-        unwanted = c in exclude or any(c.endswith(s) for s in exclude_suffixes)
-        if wanted and not unwanted:
-            chosen.append(c)
-    return chosen

@@ -200,14 +200,16 @@ def test_small_operators(spark):
 
 
 def test_parameters_and_column_selection():
+    from lakecheck.operators.profile import select_columns
+
     check = C.Check("between", column="q", min={"$PARAMETER": "lo"}, max={"$PARAMETER": "hi"})
     filled = C.with_parameters(check, lo=1, hi=5)
     assert (filled.min, filled.max) == (1, 5)
     with pytest.raises(C.CheckDefinitionError):
         C.with_parameters(check, lo=1)
     cols = ["id", "fare_amount", "tip_amount", "store_and_fwd_flag"]
-    assert C.select_columns(cols, include_suffixes=["_amount"]) == ["fare_amount", "tip_amount"]
-    assert C.select_columns(cols, exclude=["id"], exclude_suffixes=["_flag"]) == ["fare_amount", "tip_amount"]
+    assert select_columns(cols, include_suffixes=["_amount"]) == ["fare_amount", "tip_amount"]
+    assert select_columns(cols, exclude=["id"], exclude_suffixes=["_flag"]) == ["fare_amount", "tip_amount"]
 
 
 def test_replayed_micro_batch_adds_nothing(spark):
