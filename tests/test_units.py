@@ -20,6 +20,7 @@ E = "category = 'standard' AND status = 'Invoiced'"
 
 @pytest.fixture(scope="module")
 def edge(spark):
+    # Made-up order lines for the test: NULLs, an empty string, a repeated id and non-numeric text.
     return spark.createDataFrame(
         [(1, "standard", "Invoiced", "10"), (2, "standard", "Open", "0"), (3, "return", "Invoiced", "-1"),
          (3, "standard", None, "1.5"), (5, None, None, None), (6, "", "Open", "x")],
@@ -105,6 +106,7 @@ def test_bounds_are_validated():
 
 
 def test_grouped_validation(spark):
+    # Made-up deliveries for the test.
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 5)], "g string, v int")
     rows = {(r.g, r.check_no): r for r in validate_by_group(df, [C.not_null("v"), C.between("v", 0, 3)], ["g"]).collect()}
     assert not rows[("a", 1)].success and rows[("b", 1)].success
@@ -124,6 +126,7 @@ def test_name_normalisation():
 
 
 def test_exact_quantiles_match_numpy(spark):
+    # Made-up values for the test: random, with a heavy repeated value and small integers.
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.full(2000, 1.5), rng.integers(0, 5, 500)])
     df = spark.createDataFrame([(float(v), float(v) * 2 if i % 3 else None) for i, v in enumerate(values)],
