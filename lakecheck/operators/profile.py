@@ -251,14 +251,15 @@ def profile_robust_ranges(df: DataFrame, columns: Sequence[str], fence: float =
 
 
 def approx_distinct_screen(df: DataFrame, candidate_limit: int = 20, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
+                           exact_below: int = 50) -> DataFrame:
     """Cheap distinct-count screen of every column.
 
     One pass builds a HyperLogLog++ sketch per column (relative standard error
     ``rsd``) with exact non-NULL counts.  Then the columns estimated at
     ``exact_below`` values or fewer are counted exactly (cheap: partial
     aggregation collapses them), so small counts are exact and the candidate
-    flag (``approx_distinct <= candidate_limit``) is dependable.
+    flag (``approx_distinct <= candidate_limit``) is dependable.  Above that
+    the sketch's error (about ``rsd``) is far inside a 5% allowance.
     """
     cols = df.columns
     sketches = _sketch_rows(df, cols, rsd)
