@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions.literal import literal_rows
-from lakecheck.operators.checks import Check
+from lakecheck.operators.checks import Check, CheckDefinitionError, with_parameters
 from lakecheck.operators.suites import load_suite
 from lakecheck.operators.validate import RESULT_SCHEMA, number_checks, validate
 
@@ -53,18 +53,35 @@ def evaluate_resilient(df: DataFrame, checks: Sequence[Check]) -> list[tuple]:
         return rows
 
 
+def _filled(check: Check, parameters: dict) -> Check:
+    """The check with run-time parameters in its bounds; an unfilled one is left to fail as broken."""
+    try:
+        return with_parameters(check, **parameters)
+    except CheckDefinitionError as exc:
+        return replace(check, name=f"unreadable kwargs: {exc}")
+
+
 HISTORY_SCHEMA = ("asset string, suite string, suite_version int, pipeline_stage string, run_id string, "
                   "run_name string, run_time timestamp_ntz, " + RESULT_SCHEMA)
 
 
 def run_checkpoint(spark: SparkSession, pairs: Sequence[Pair], suites: DataFrame, history_path: str,
                    metrics_path: str, run_id: str, run_time: dt.datetime, pipeline_stage: str = "validation",
-                   attempts: int = 3, pause_seconds: float = 5.0) -> DataFrame:
-    """Validate every pair, store tagged results and metrics, return a verdict per pair."""
+                   attempts: int = 3, pause_seconds: float = 5.0,
+                   run_name_template: str = "%Y%m%d-%H%M%S-{run_id}",
+                   parameters: dict | None = None) -> DataFrame:
+    """Validate every pair, store tagged results and metrics, return a verdict per pair.
+
+    ``run_name_template`` is a ``strftime`` pattern of the run time that may
+    name ``{run_id}``; ``parameters`` fill bounds stored as
+    ``{"$PARAMETER": name}``.
+    """
+    run_name = run_time.strftime(run_name_template).format(run_id=run_id)
     last_error: Exception | None = None
     for attempt in range(1, attempts + 1):
         try:
-            return _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time, pipeline_stage)
+            return _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time, pipeline_stage,
+                             run_name, parameters or {})
         except Exception as exc:  # retry the whole checkpoint, as configured
             last_error = exc
             if attempt < attempts:
@@ -72,11 +89,12 @@ def run_checkpoint(spark: SparkSession, pairs: Sequence[Pair], suites: DataFrame
     raise RuntimeError(f"checkpoint failed after {attempts} attempts") from last_error
 
 
-def _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time, pipeline_stage) -> DataFrame:
+def _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time, pipeline_stage, run_name,
+              parameters) -> DataFrame:
     rows = []
-    run_name = f"{run_time:%Y%m%d-%H%M%S}-{run_id}"
     for pair in pairs:
         version, checks = load_suite(suites, pair.suite_name)
+        checks = [_filled(c, parameters) for c in checks]
         for r in evaluate_resilient(pair.table, checks):
             rows.append((pair.asset, pair.suite_name, version, pipeline_stage, run_id, run_name, run_time, *r))
     history = literal_rows(spark, rows, HISTORY_SCHEMA).withColumn("run_date", F.to_date("run_time"))

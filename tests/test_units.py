@@ -258,3 +258,23 @@ def test_file_readers(spark):
     assert (doc["id"], doc["city"]["name"], doc["city"]["coord"]["lat"], list(doc["list"])) == (7, "Zürich", 47.4, [1, 2])
     typed.write.parquet(f"{folder}/lake/products")
     assert scan_lake_table(spark, f"{folder}/lake/products").count() == 2
+
+
+def test_checkpoint_fills_parameters_and_names_runs(spark):
+    from lakecheck.operators.checkpoint import Pair, run_checkpoint
+    from lakecheck.operators.suites import suite_frame
+
+    # Made-up table and suite for the test; the range's upper bound is a run-time parameter.
+    table = spark.createDataFrame([(1,), (5,), (9,)], "q int")
+    suites = suite_frame(spark, "ranges", [C.Check("between", column="q", min=0, max={"$PARAMETER": "top"}),
+                                            C.not_null("q")])
+    folder = new_run_folder(spark, "ckpt")
+    when = dt.datetime(2024, 2, 3, 4, 5, 6)
+    ok = run_checkpoint(spark, [Pair("t", table, "ranges")], suites, f"{folder}/h", f"{folder}/m", "r9", when,
+                        parameters={"top": 10}, pause_seconds=0).first()
+    assert ok.success and ok.checks == 2
+    low = run_checkpoint(spark, [Pair("t", table, "ranges")], suites, f"{folder}/h", f"{folder}/m", "r10", when,
+                         parameters={"top": 5}, pause_seconds=0).first()
+    assert not low.success and low.failed == 1
+    names = {r.run_name for r in spark.read.parquet(f"{folder}/h").collect()}
+    assert names == {"20240203-040506-r9", "20240203-040506-r10"}
