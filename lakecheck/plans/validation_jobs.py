@@ -305,35 +305,38 @@ SELECT 'mean_quantity', m1.mq, m2.mq, m1.mq * 0.5, m1.mq * 2,
 
 
 DELIVERY_CHECKS = [C.not_null("UnitPrice"), C.between("Quantity", 1, 1000, mostly=0.99)]
-EMPTY_RUN = "2099/12/31/00_00_00"
 
 
-def gated_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Validate every delivery (plus one run with no rows) before loading; quarantine failures whole.
+def gated_incremental_load(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+    """Validate each listed delivery (default: every run present) before loading; quarantine failures whole.
 
     All deliveries are validated in one grouped aggregate; passing runs are
     appended to silver unchanged, failing runs go to quarantine, and every
-    per-check result is appended to the history.
+    per-check result is appended to the history.  A listed run without rows
+    passes with a row count of 0.
     """
     sales = table(spark, root, "fact_sale")
-    runs = sales.select("run_path").distinct().unionByName(literal_rows(spark, [(EMPTY_RUN,)], "run_path string"))
+    listing = sales.select("run_path").distinct() if runs is None else literal_rows(
+        spark, [(r,) for r in dict.fromkeys(runs)], "run_path string")
+    scoped = sales if runs is None else sales.where(F.col("run_path").isin(list(dict.fromkeys(runs))))
     lake = new_run_folder(spark, "gated")
-    results = validate_by_group(sales, DELIVERY_CHECKS, ["run_path"])
+    results = validate_by_group(scoped, DELIVERY_CHECKS, ["run_path"])
     results.write.mode("append").parquet(f"{lake}/history/delivery_checks")
     stored = spark.read.parquet(f"{lake}/history/delivery_checks")
     per_run = stored.groupBy("run_path").agg(F.max("__rows").alias("row_count"),
                                              F.bool_and("success").alias("success"))
-    verdict = runs.join(per_run, "run_path", "left").select(
+    verdict = listing.join(per_run, "run_path", "left").select(
         "run_path", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce("success", F.lit(True)).alias("success"))
     passing = verdict.where("success").select("run_path")
-    sales.join(passing, "run_path", "left_semi").write.mode("append").parquet(f"{lake}/silver/fact_sale")
-    sales.join(passing, "run_path", "left_anti").write.mode("append").parquet(f"{lake}/quarantine/fact_sale")
+    scoped.join(passing, "run_path", "left_semi").write.mode("append").parquet(f"{lake}/silver/fact_sale")
+    failing = verdict.where(~F.col("success")).select("run_path")
+    scoped.join(failing, "run_path", "left_semi").write.mode("append").parquet(f"{lake}/quarantine/fact_sale")
     return verdict.withColumn("loaded", F.col("success"))
 
 
 GATED_INCREMENTAL_LOAD_SQL = """
-WITH runs AS (SELECT DISTINCT run_path FROM fact_sale UNION ALL SELECT '2099/12/31/00_00_00'),
+WITH runs AS (SELECT DISTINCT run_path FROM fact_sale),
      s AS (SELECT run_path, count(*) AS n, count_if(UnitPrice IS NULL) AS price_null,
                   count_if(Quantity IS NOT NULL AND NOT (Quantity BETWEEN 1 AND 1000)) AS qty_bad,
                   count(Quantity) AS qty_n FROM fact_sale GROUP BY 1),

@@ -278,3 +278,15 @@ def test_checkpoint_fills_parameters_and_names_runs(spark):
     assert not low.success and low.failed == 1
     names = {r.run_name for r in spark.read.parquet(f"{folder}/h").collect()}
     assert names == {"20240203-040506-r9", "20240203-040506-r10"}
+
+
+def test_gated_load_passes_an_empty_delivery(spark, sf_small):
+    from lakecheck.plans.validation_jobs import gated_incremental_load
+
+    first = spark.read.parquet(f"{sf_small}/fact_sale.parquet").agg({"run_path": "min"}).first()[0]
+    # A run name made up for the test, with no delivery behind it.
+    absent = "2099/12/31/00_00_00"
+    rows = {r.run_path: r for r in gated_incremental_load(spark, sf_small, [first, absent, first]).collect()}
+    assert set(rows) == {first, absent}
+    assert rows[absent].row_count == 0 and rows[absent].success and rows[absent].loaded
+    assert rows[first].row_count > 0
