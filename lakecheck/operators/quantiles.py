@@ -5,9 +5,9 @@ task, which does not survive a large table.  :func:`exact_quantiles` instead:
 
 1. takes a quantile sketch (``percentile_approx``) at ``p ± margin`` for each
    wanted fraction, bracketing the wanted ranks;
-2. counts, in one distributed pass, the values below each bracket and groups
-   the values inside it (duplicates collapse into one row with a count, so a
-   hot value costs one row);
+2. in one grouped aggregate, folds the values below each bracket into a single
+   counted group and groups the values inside it (duplicates collapse into one
+   row with a count, so a hot value costs one row);
 3. ranks only the bracketed values to find the two neighbours of each wanted
    position and interpolates between them.
 
@@ -72,19 +72,24 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     found: dict[tuple[str, int], tuple] = {}
     if brackets:
         br = literal_rows(spark, brackets, "column_name string, qi int, k long, k1 long, lo double, hi double")
-        joined = values.join(F.broadcast(br), "column_name")
-        below = joined.groupBy("column_name", "qi").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-        inside = (joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-                  .groupBy("column_name", "qi", "value").agg(F.count(F.lit(1)).alias("cnt")))
-        w = Window.partitionBy("column_name", "qi").orderBy("value")
-        ranked = (inside.withColumn("run", F.sum("cnt").over(w))
-                  .join(below, ["column_name", "qi"])
-                  .join(F.broadcast(br.select("column_name", "qi", "k", "k1")), ["column_name", "qi"])
-                  .withColumn("end", F.col("below") + F.col("run"))
-                  .withColumn("start", F.col("end") - F.col("cnt")))
+        # Values below a bracket fold into one group (key -inf) per bracket, so one
+        # grouped aggregate yields both the count below and the bracketed values,
+        # and a running sum over the group keys gives absolute ranks.
+        floor = F.lit(float("-inf"))
+        counted = (values.join(F.broadcast(br), "column_name")
+                   .where(F.col("value") <= F.col("hi"))
+                   .withColumn("v", F.when(F.col("value") < F.col("lo"), floor).otherwise(F.col("value")))
+                   .groupBy("column_name", "qi", "v").agg(F.count(F.lit(1)).alias("cnt")))
+        w = Window.partitionBy("column_name", "qi").orderBy("v")
+        ranked = (counted.withColumn("end", F.sum("cnt").over(w))
+                  .withColumn("start", F.col("end") - F.col("cnt"))
+                  .join(F.broadcast(br.select("column_name", "qi", "k", "k1")), ["column_name", "qi"]))
+        inside = F.col("v") > floor
         picks = ranked.groupBy("column_name", "qi").agg(
-            F.max(F.when((F.col("start") <= F.col("k")) & (F.col("k") < F.col("end")), F.col("value"))).alias("vk"),
-            F.max(F.when((F.col("start") <= F.col("k1")) & (F.col("k1") < F.col("end")), F.col("value"))).alias("vk1"),
+            F.max(F.when(inside & (F.col("start") <= F.col("k")) & (F.col("k") < F.col("end")), F.col("v")))
+            .alias("vk"),
+            F.max(F.when(inside & (F.col("start") <= F.col("k1")) & (F.col("k1") < F.col("end")), F.col("v")))
+            .alias("vk1"),
         )
         for r in picks.collect():
             found[(r["column_name"], r["qi"])] = (r["vk"], r["vk1"])

@@ -125,7 +125,13 @@ def test_name_normalisation():
         normalized_names(["A B", "A-B"])
 
 
-def test_exact_quantiles_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark, monkeypatch):
+    import lakecheck.operators.quantiles as Q
+
+    def no_fallback(*args):
+        raise AssertionError("a bracket missed its rank")
+
+    monkeypatch.setattr(Q, "_central_percentiles", no_fallback)
     # Made-up values for the test: random, with a heavy repeated value and small integers.
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.full(2000, 1.5), rng.integers(0, 5, 500)])
