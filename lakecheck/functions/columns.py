@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import ntz_literal
+
 
 def format_utc_offset(seconds: Column) -> Column:
     """UTC offset in hours as text: ``+`` only when positive, at least one fraction digit.
@@ -26,7 +28,7 @@ def first_element(array: Column, field: str | None = None) -> Column:
 
 def stamp_load_time(df: DataFrame, at: dt.datetime | None = None, column: str = "load_time") -> DataFrame:
     """Add the processing time, fixed by the caller or taken when the query runs."""
-    value = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    value = ntz_literal(at) if at is not None else F.localtimestamp()
     return df.withColumn(column, value)
 
 

@@ -47,3 +47,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str | T.
     if not rows:
         return one.select(F.inline(F.array(row_struct([None] * len(names))))).where(F.lit(False))
     return one.select(F.inline(F.array(*[row_struct(r) for r in rows]))).select(*names)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal with the same wall-clock time, whatever the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

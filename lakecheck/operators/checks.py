@@ -22,6 +22,7 @@ Counting rules shared by every row check:
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -295,6 +296,10 @@ def _numeric_view(df: DataFrame, name: str) -> tuple[Column, T.DataType]:
 def _bound_literal(value, dtype: T.DataType) -> Column:
     if isinstance(value, bool):
         return F.lit(value)
+    if isinstance(value, (dt.date, dt.datetime)):
+        # Through ISO text, so the wall-clock value does not depend on any time zone.
+        text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
+        return F.lit(text).cast(dtype)
     return F.lit(value).cast(dtype)
 
 

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import ntz_literal
+
 HISTORY_TAGS = "asset string, suite string, pipeline_stage string, run_id string, run_name string, run_time timestamp_ntz"
 
 
@@ -26,7 +28,7 @@ def tag_results(results: DataFrame, *, asset: str, suite: str, run_id: str, run_
         F.lit(pipeline_stage).alias("pipeline_stage"),
         F.lit(run_id).alias("run_id"),
         F.lit(name).alias("run_name"),
-        F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
+        ntz_literal(run_time).alias("run_time"),
         "*",
     )
 

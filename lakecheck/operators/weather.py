@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions.columns import format_utc_offset
+from lakecheck.functions.literal import ntz_literal
 
 STATUS_OK = "ok"
 
@@ -112,7 +113,7 @@ def split_current(df: DataFrame, load_time: dt.datetime) -> tuple[DataFrame, Dat
     marked = parsed.withColumn("__ok", F.coalesce(valid, F.lit(False))).withColumn("status", status)
     fields = _weather_fields(F.col("__v"))
     silver = marked.where("__ok").select(
-        "run_path", F.lit(load_time).cast("timestamp_ntz").alias("load_time"),
+        "run_path", ntz_literal(load_time).alias("load_time"),
         *[c.alias(name) for name, c in fields.items()])
     quarantine = marked.where(~F.col("__ok")).select("run_path", "feed", "city_id", "fetched_at", "status", "payload")
     return silver, quarantine

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.functions.literal import literal_rows
+from lakecheck.functions.literal import literal_rows, ntz_literal
 from lakecheck.functions.names import column_name_mapping, normalize_column_names
 from lakecheck.operators import checks as C
 from lakecheck.operators.checkpoint import Pair, quality_report, run_checkpoint
@@ -277,7 +277,7 @@ def bounds_from_previous_run(spark: SparkSession, root: str, lo: float = 0.5, hi
             F.struct(F.lit("row_count").alias("metric"), F.col("row_count").alias("value")),
             F.struct(F.lit("mean_quantity").alias("metric"), F.col("mean_quantity").alias("value"))))).select(
             F.lit("fact_sale").alias("asset"), F.lit(None).cast("string").alias("column_name"), "metric", "value",
-            F.lit(run).alias("run_id"), F.lit(_now()).cast("timestamp_ntz").alias("run_time"))
+            F.lit(run).alias("run_id"), ntz_literal(_now()).alias("run_time"))
 
     append_metrics(as_rows(measure(r1), r1), path)
     previous = latest_metrics(spark, path).select("metric", F.col("value").alias("previous_value"))

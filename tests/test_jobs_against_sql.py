@@ -48,3 +48,21 @@ def test_job_matches_sql(spark, request, which, job, sql):
 
 def test_publish_star_matches_sql(spark, sf_small):
     assert_same_rows(L.publish_star(spark, sf_small), duck(sf_small), L.PUBLISH_STAR_SQL)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_mid):
+    from lakecheck.plans import check_jobs as CJ
+    from lakecheck.plans import weather_jobs as WJ
+
+    con = duck(sf_mid)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(CJ.earliest_birth_date(spark, sf_mid), con, CJ.EARLIEST_BIRTH_DATE_SQL)
+        assert_same_rows(P.timestamp_bounds(spark, sf_mid), con, P.TIMESTAMP_BOUNDS_SQL)
+        assert_same_rows(V.people_drift(spark, sf_mid), con, V.PEOPLE_DRIFT_SQL)
+        assert_same_rows(CJ.dropoff_not_before_pickup(spark, sf_mid), con, CJ.DROPOFF_NOT_BEFORE_PICKUP_SQL)
+        times = {r.load_time for r in WJ.current_weather_to_silver(spark, sf_mid).select("load_time").distinct().collect()}
+        assert times == {WJ.LOAD_TIME}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
