@@ -101,27 +101,34 @@ def model_definitions(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     city = gold["City"].select("CityKey", "SalesTerritory")
     customer = gold["Customer"].select("CustomerKey", "Category")
     month = F.date_trunc("month", F.col("InvoiceDateKey")).cast("date").alias("Month")
+    stock = gold["StockItem"].select("StockItemKey", "StockItem")
     return {
         "SalesByTerritoryMonth": sales.join(city, "CityKey", "left").groupBy("SalesTerritory", month).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("TotalIncludingTax").alias("amount")),
         "SalesByCategoryMonth": sales.join(customer, "CustomerKey", "left").groupBy("Category", month).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity")),
+        "SalesByStockItemMonth": sales.join(stock, "StockItemKey", "left").groupBy("StockItem", month).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity")),
     }
 
 
+REFRESHED_MODEL_TABLES = ("SalesByTerritoryMonth", "SalesByCategoryMonth")
+
+
 def refresh_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fully recompute the model tables from the gold star tables and log each refresh.
+    """Fully recompute the selected model tables from the gold star tables and log each refresh.
 
-    The tables under ``root`` are read as the published gold layer.  Returns
-    the refresh log rows with the row count read back from each refreshed
-    table.
+    The tables under ``root`` are read as the published gold layer; only the
+    selected tables are recomputed.  Returns the refresh log rows with the row
+    count read back from each refreshed table.
     """
     gold = {L.GOLD_NAMES[name]: table(spark, root, name) for name in STAR_TABLES}
     definitions = model_definitions(gold)
     folder = new_run_folder(spark, "model")
-    log = L.refresh_tables(spark, definitions, f"{folder}/tables", f"{folder}/refresh_log")
+    log = L.refresh_tables(spark, definitions, f"{folder}/tables", f"{folder}/refresh_log",
+                           only=REFRESHED_MODEL_TABLES)
     counts = None
-    for name in definitions:
+    for name in REFRESHED_MODEL_TABLES:
         c = spark.read.parquet(f"{folder}/tables/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count"))
         counts = c if counts is None else counts.unionByName(c)

@@ -171,3 +171,21 @@ def test_retail_profiles_match_arrow(spark, request, which):
             assert r.row_count == t.num_rows
             assert r.null_count == column.null_count
             assert r.distinct_count == pc.count_distinct(column, mode="only_valid").as_py()
+
+
+def test_refresh_recomputes_only_selected_tables(spark, sf_mid):
+    from lakecheck.plans import load_jobs as LJ
+    from oracle import duck
+
+    rows = {r.table_name: r for r in LJ.refresh_model(spark, sf_mid).collect()}
+    assert set(rows) == set(LJ.REFRESHED_MODEL_TABLES)
+    assert all(r.status == "completed" for r in rows.values())
+    con = duck(sf_mid)
+    territory_months = con.execute(
+        "SELECT count(*) FROM (SELECT DISTINCT c.SalesTerritory, date_trunc('month', f.InvoiceDateKey) "
+        "FROM fact_sale f LEFT JOIN dim_city c USING (CityKey))").fetchall()[0][0]
+    category_months = con.execute(
+        "SELECT count(*) FROM (SELECT DISTINCT c.Category, date_trunc('month', f.InvoiceDateKey) "
+        "FROM fact_sale f LEFT JOIN dim_customer c USING (CustomerKey))").fetchall()[0][0]
+    assert rows["SalesByTerritoryMonth"].row_count == territory_months
+    assert rows["SalesByCategoryMonth"].row_count == category_months
