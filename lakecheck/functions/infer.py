@@ -58,3 +58,29 @@ def infer_types(df: DataFrame, share: float = 0.95) -> DataFrame:
     return literal_rows(
         df.sparkSession, rows, "column_name string, position int, inferred_type string, best_type string, "
               "best_type_share double, non_null bigint")
+
+
+def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to the given Spark types (such as the inferred ones).
+
+    Values are trimmed first; a value that does not parse becomes NULL rather
+    than failing the job, so a check on the typed table can count it.
+    Columns not named in ``types`` are kept as they are.
+    """
+    out = []
+    for c in df.columns:
+        kind = types.get(c)
+        if kind is None or kind == "string":
+            out.append(qcol(c))
+            continue
+        text = F.regexp_replace(qcol(c).cast("string"), r"^\s+|\s+$", "")
+        if kind == "boolean":
+            value = F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+        elif kind == "date":
+            value = F.try_to_date(text, "yyyy-MM-dd")
+        elif kind == "timestamp":
+            value = F.try_to_timestamp(text)
+        else:
+            value = text.try_cast(kind)
+        out.append(value.alias(c))
+    return df.select(*out)

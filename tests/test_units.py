@@ -296,3 +296,18 @@ def test_gated_load_passes_an_empty_delivery(spark, sf_small):
     assert set(rows) == {first, absent}
     assert rows[absent].row_count == 0 and rows[absent].success and rows[absent].loaded
     assert rows[first].row_count > 0
+
+
+def test_inferred_types_apply(spark):
+    from lakecheck.functions.infer import apply_types, infer_types
+
+    # Made-up all-text product rows for the test, with a stray space and one unparseable cost.
+    df = spark.createDataFrame([(" 10001", "1.5", "2021-01-02", "Y"), ("10002", "2,5", "2021-03-04", "N"),
+                                ("10003", "3.0", "2021-05-06", "")], "k string, cost string, day string, flag string")
+    inferred = {r.column_name: r for r in infer_types(df, share=0.6).collect()}
+    assert inferred["k"].inferred_type == "int" and inferred["day"].inferred_type == "date"
+    assert inferred["cost"].inferred_type == "string" and inferred["cost"].best_type == "double"
+    typed = apply_types(df, {c: r.best_type for c, r in inferred.items()})
+    rows = typed.orderBy("k").collect()
+    assert dict(typed.dtypes) == {"k": "int", "cost": "double", "day": "date", "flag": "string"}
+    assert [r.k for r in rows] == [10001, 10002, 10003] and rows[1].cost is None
