@@ -181,3 +181,26 @@ def split_forecast(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         *city.keys(), *[c.alias(n) for n, c in step.items()])
     quarantine = marked.where(~F.col("__ok")).select("run_path", "feed", "city_id", "fetched_at", "status", "payload")
     return silver, quarantine
+
+
+def quarantine_reasons(df: DataFrame) -> DataFrame:
+    """Why each response cannot reach silver: ``null``, ``invalid``, ``error``, ``no_id`` or ``no_city``.
+
+    Responses that can reach silver get no reason (NULL).  One parse per row.
+    """
+    parsed = with_parsed(df)
+    status = payload_status(F.col("payload"), F.col("__v"))
+    reason = (
+        F.when(status != STATUS_OK, status)
+        .when((F.col("feed") == "current") & _get(F.col("__v"), "$.id", "bigint").isNull(), F.lit("no_id"))
+        .when((F.col("feed") == "forecast") & _get(F.col("__v"), "$.city", "map<string,variant>").isNull(),
+              F.lit("no_city"))
+    )
+    return parsed.withColumn("reason", reason).drop("__v")
+
+
+def quarantine_report(df: DataFrame) -> DataFrame:
+    """Quarantined responses per run, feed and reason, with the stations concerned."""
+    return (quarantine_reasons(df).where(F.col("reason").isNotNull())
+            .groupBy("run_path", "feed", "reason")
+            .agg(F.count(F.lit(1)).alias("responses"), F.count_distinct("city_id").alias("stations")))

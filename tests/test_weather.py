@@ -87,3 +87,25 @@ def test_missing_fields_and_arrays_give_null(spark):
     forecast, _ = split_forecast(df)
     steps = forecast.collect()
     assert [(s.city_id, s.prediction_num, s.temp_prediction) for s in steps] == [(4, 0, None)]
+
+
+def test_quarantine_report_matches_python(spark, odd):
+    from collections import Counter
+
+    got = Counter()
+    for r in W.weather_quarantine(spark, odd).collect():
+        got[(r.run_path, r.feed, r.reason)] += r.responses
+    want = Counter()
+    for r in _rows(spark, odd):
+        status = _status(r.payload)
+        v = _parse(r.payload)
+        if status != "ok":
+            reason = status
+        elif r.feed == "current" and not (isinstance(v, dict) and v.get("id") is not None):
+            reason = "no_id"
+        elif r.feed == "forecast" and not (isinstance(v, dict) and isinstance(v.get("city"), dict)):
+            reason = "no_city"
+        else:
+            continue
+        want[(r.run_path, r.feed, reason)] += 1
+    assert got == want
