@@ -459,3 +459,26 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFram
         spark, [(x["suite_name"], x["check_no"], x["check_type"], x["column_name"], x["kwargs"]) for x in suites],
         "suite_name string, check_no int, check_type string, column_name string, kwargs string")
     return overview, suite
+
+
+def profile_drift(before: DataFrame, after: DataFrame, factor: float = 2.0, share_change: float = 0.05) -> DataFrame:
+    """The basic profile of two slices of a table side by side, one row per column.
+
+    A column drifts when its NULL share moves by more than ``share_change`` or
+    its distinct count changes by more than ``factor`` either way.  Each slice
+    costs its two profile aggregates; only per-column rows are joined.
+    """
+    a = column_overview(before, "before").select(
+        "column_name", F.col("row_count").alias("rows_before"), F.col("null_count").alias("nulls_before"),
+        F.col("distinct_count").alias("distinct_before"))
+    b = column_overview(after, "after").select(
+        "column_name", F.col("row_count").alias("rows_after"), F.col("null_count").alias("nulls_after"),
+        F.col("distinct_count").alias("distinct_after"))
+    share_a = F.try_divide(F.col("nulls_before").cast("double"), F.col("rows_before").cast("double"))
+    share_b = F.try_divide(F.col("nulls_after").cast("double"), F.col("rows_after").cast("double"))
+    ratio = F.try_divide(F.col("distinct_after").cast("double"), F.col("distinct_before").cast("double"))
+    moved = (F.abs(F.coalesce(share_b, F.lit(0.0)) - F.coalesce(share_a, F.lit(0.0))) > share_change) | \
+        F.coalesce((ratio > factor) | (ratio < 1.0 / factor), F.col("distinct_before") != F.col("distinct_after"))
+    return a.join(b, "column_name", "full").select(
+        "column_name", "rows_before", "rows_after", share_a.alias("null_share_before"),
+        share_b.alias("null_share_after"), "distinct_before", "distinct_after", moved.alias("drifted"))

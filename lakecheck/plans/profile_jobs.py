@@ -178,3 +178,13 @@ def product_csv_types(spark: SparkSession, root: str) -> DataFrame:
     from lakecheck.functions.infer import infer_types
 
     return infer_types(table(spark, root, "product_master"))
+
+
+DRIFT_SPLIT_RUN = "2022/01/01/00_00_00"
+
+
+def sale_profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries before 2022 against deliveries from 2022 on: per column NULL share and distinct count."""
+    sales = table(spark, root, "fact_sale")
+    return P.profile_drift(sales.where(F.col("run_path") < DRIFT_SPLIT_RUN),
+                           sales.where(F.col("run_path") >= DRIFT_SPLIT_RUN))

@@ -189,3 +189,24 @@ def test_refresh_recomputes_only_selected_tables(spark, sf_mid):
         "FROM fact_sale f LEFT JOIN dim_customer c USING (CustomerKey))").fetchall()[0][0]
     assert rows["SalesByTerritoryMonth"].row_count == territory_months
     assert rows["SalesByCategoryMonth"].row_count == category_months
+
+
+def test_profile_drift_matches_arrow(spark, sf_mid):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{sf_mid}/fact_sale.parquet")
+    early = t.filter(pc.less(t["run_path"], P.DRIFT_SPLIT_RUN))
+    late = t.filter(pc.greater_equal(t["run_path"], P.DRIFT_SPLIT_RUN))
+    rows = {r.column_name: r for r in P.sale_profile_drift(spark, sf_mid).collect()}
+    assert set(rows) == set(t.column_names)
+    for name in t.column_names:
+        r = rows[name]
+        assert (r.rows_before, r.rows_after) == (early.num_rows, late.num_rows)
+        assert r.distinct_before == pc.count_distinct(early[name], mode="only_valid").as_py()
+        assert r.distinct_after == pc.count_distinct(late[name], mode="only_valid").as_py()
+        assert r.null_share_before == pytest.approx(early[name].null_count / early.num_rows)
+        share_moved = abs(late[name].null_count / late.num_rows - early[name].null_count / early.num_rows) > 0.05
+        a, b = r.distinct_before, r.distinct_after
+        count_moved = (b / a > 2 or b / a < 0.5) if a else a != b
+        assert r.drifted == (share_moved or count_moved)
