@@ -6,6 +6,11 @@ sets with the same size and the same prefix are one group.  Groups that share a
 shingle are paired, pairs whose sizes or positions rule a link out are dropped, and the
 members of the others are compared on their full sets.
 
+Every set also has a bitmap in which each of its shingles flips one bit.  Shared shingles
+cancel out between two bitmaps, so the bits that differ are a lower bound of the
+shingles that do; a group keeps the bits that all its members have or lack.  The bound
+is part of the join condition, and drops most pairs just below the threshold.
+
 What is asked for are the classes of linked documents, so pairs inside a class found
 already need no comparison.  A first pass compares each set only with the smallest id
 among those of similar size that share a shingle; a second pass compares whatever still
@@ -14,7 +19,8 @@ shares a shingle across different classes.  No list of near copies is expanded i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +32,9 @@ from lakecheck.llm.components import connected_components
 from lakecheck.llm.tables import stored
 
 SLOTS = 1 << 16
-SETS = "id long, n int, prefix array<long>, prefix_key long, set_key1 long, set_key2 long"
+FILTER_SLOTS = 1 << 18
+BITMAP = ("bits0", "bits1", "bits2", "bits3")
+SETS = "id long, n int, prefix array<long>, prefix_key long, set_key1 long, set_key2 long, " + ", ".join(f"{b} long" for b in BITMAP)
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -94,51 +102,49 @@ def link_similar_documents(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prefixes, keys = [], [], []
+            sizes, prefixes, keys, flips = [], [], [], []
             for tokens in _sets(batch.column(1), words, ranks):
                 n = len(tokens)
                 prefix = tokens[: n + (-n * percent // 100) + 1] if n else tokens
                 sizes.append(n)
                 prefixes.append(prefix.view(np.int64))
+                flips.append(np.bincount((mixed(tokens, 5) & np.uint64(255)).astype(np.int64), minlength=256) & 1)
                 keys.append([mixed(prefix, 2).sum(), mixed(tokens, 3).sum(), mixed(tokens, 4).sum()])
             keys = np.array(keys, np.uint64).reshape(-1, 3).view(np.int64)
+            bits = np.packbits(np.array(flips, np.uint8).reshape(-1, 256), axis=1).view(np.int64)
             ends = np.append(0, np.cumsum([len(p) for p in prefixes])).astype(np.int32)
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0), "n": np.array(sizes, np.int32), "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
-                "prefix_key": keys[:, 0], "set_key1": keys[:, 1], "set_key2": keys[:, 2]})
+                "prefix_key": keys[:, 0], "set_key1": keys[:, 1], "set_key2": keys[:, 2],
+                **dict(zip(BITMAP, bits.T))})
 
     described = stored(rows.mapInArrow(describe, SETS), "sets")
     same_set = ["n", "set_key1", "set_key2"]
     sets = described.where("n > 0 and id is not null").groupBy(same_set).agg(
-        F.min("id").alias("rep"), F.first("prefix").alias("prefix"), F.first("prefix_key").alias("prefix_key"))
+        F.min("id").alias("rep"), *(F.first(c).alias(c) for c in ("prefix", "prefix_key", *BITMAP)))
     sets = stored(sets, "distinct-sets")
 
     same_group = ["n", "prefix_key"]
-    groups = sets.groupBy(same_group).agg(F.min("rep").alias("group"), F.first("prefix").alias("prefix"))
-    entries = groups.select("group", "n", "prefix_key", F.posexplode("prefix").alias("at", "token"))
+    groups = sets.groupBy(same_group).agg(
+        F.min("rep").alias("group"), F.first("prefix").alias("prefix"),
+        F.struct(*(F.bit_and(b).alias(b) for b in BITMAP)).alias("have"),
+        F.struct(*(F.bit_and(F.bitwise_not(b)).alias(b) for b in BITMAP)).alias("lack"))
+    facts = ["n", "have", "lack"]
+    entries = groups.select("group", "prefix_key", *facts, F.posexplode("prefix").alias("at", "token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     entries = stored(entries.join(shared, "token"), "prefixes")
     members = sets.select("n", "prefix_key", "rep")
 
-    # Only sets that share a prefix shingle can be compared; their texts are set aside once.
-    crowded = members.groupBy(same_group).agg(F.count("*").alias("sets")).where("sets > 1").select(same_group)
-    wanted = members.join(entries.select(same_group).unionByName(crowded).distinct(), same_group).select(F.col("rep").alias("id"))
-    texts = stored(rows.join(wanted, "id").dropDuplicates(["id"]), "texts")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(texts, pairs, words, percent, ranks)
-
     # First pass: the smallest id in each band of sizes is compared with the others of the band.
-    ratio = float(np.log(100 / percent)) or 1e-9
-    band = F.floor(F.log("n") / ratio)
+    band = F.floor(F.log("n") / (math.log(100 / percent) or 1e-9))
     banded = entries.withColumn("band", band)
-    centers = banded.groupBy("token", "band").agg(F.min(F.struct("group", "n", "at")).alias("center"))
-    meets = banded.join(centers, ["token", "band"]).where("`group` > center.`group`").where(
-        _may_link(F.col("n"), F.col("at"), F.col("center.n"), F.col("center.at"), percent))
-    outside = meets.select(F.col("center.group").alias("a"), "n", "prefix_key").distinct().join(members, same_group).select("a", F.col("rep").alias("b"))
-    inside = members.join(groups.select("n", "prefix_key", "group"), same_group).where("rep > `group`").select(F.col("group").alias("a"), F.col("rep").alias("b"))
-    links = stored(verified(outside.unionByName(inside)), "links")
+    centers = banded.groupBy("token", "band").agg(F.min(F.struct("group", "at", *facts)).alias("center"))
+    meets = banded.join(centers, ["token", "band"]).where(
+        (F.col("group") > F.col("center.group")) & _may_link(lambda c: F.col(c), lambda c: F.col(f"center.{c}"), percent))
+    outside = meets.select(F.col("center.group").alias("a"), *same_group).distinct().join(members, same_group).select("a", F.col("rep").alias("b"))
+    inside = members.join(groups.select(*same_group, "group"), same_group).where("rep > `group`").select(F.col("group").alias("a"), F.col("rep").alias("b"))
+    links = stored(_verified(rows, outside.unionByName(inside), words, percent, ranks), "links")
     classes = connected_components(links)
 
     # Second pass: sets that share a prefix shingle but are in different classes so far.
@@ -147,18 +153,18 @@ def link_similar_documents(
     parts = labelled.select(*same_group, "class").distinct()
     listed = entries.join(parts, same_group)
     open_tokens = listed.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
-    listed = listed.join(open_tokens, "token").select("token", "n", "prefix_key", "at", "class")
-    left, right = (listed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("n", "prefix_key", "at", "class"))) for side in "ab")
-    across = left.join(right, "token").where("class_a < class_b").where(
-        _may_link(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), percent))
-    within = parts.alias("x").join(parts.alias("y"), same_group).where("x.class < y.class").select(
-        *(F.col(f"{'x' if side == 'a' else 'y'}.class" if c == "class" else c).alias(f"{c}_{side}") for side in "ab" for c in ("n", "prefix_key", "class")))
-    columns = ["n_a", "prefix_key_a", "class_a", "n_b", "prefix_key_b", "class_b"]
-    pairs = across.select(columns).unionByName(within.select(columns)).distinct()
-    for side, name in (("a", "a"), ("b", "b")):
-        pairs = pairs.join(labelled.select(*(F.col(c).alias(f"{c}_{side}") for c in ("n", "prefix_key", "class")), F.col("rep").alias(name)),
-                           [f"{c}_{side}" for c in ("n", "prefix_key", "class")])
-    more = verified(pairs.select("a", "b"))
+    listed = listed.join(open_tokens, "token").select("token", "prefix_key", "at", "class", *facts)
+    left, right = (listed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in listed.columns[1:])) for side in "ab")
+    across = left.join(right, (left["token"] == right["token"]) & (F.col("class_a") < F.col("class_b")) & _may_link(
+        lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"), percent))
+    x, y = (parts.select(*same_group, F.col("class").alias(f"class_{side}")) for side in "ab")
+    within = x.join(y, same_group).where("class_a < class_b").select(
+        *(F.col(c).alias(f"{c}_{side}") for side in "ab" for c in same_group), "class_a", "class_b")
+    pairs = across.select(within.columns).unionByName(within).distinct()
+    for side in "ab":
+        place = [f"{c}_{side}" for c in (*same_group, "class")]
+        pairs = pairs.join(labelled.select(*(F.col(c.removesuffix(f"_{side}")).alias(c) for c in place), F.col("rep").alias(side)), place)
+    more = _verified(rows, pairs.select("a", "b"), words, percent, ranks)
     classes = connected_components(links.unionByName(more))
 
     named = sets.select(*same_set, "rep").join(classes, F.col("rep") == F.col("node"), "left").select(
@@ -169,30 +175,43 @@ def link_similar_documents(
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
-def _may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int) -> Column:
-    """Whether sizes and places in the order leave room for enough shared shingles."""
-    most = F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (100 * most >= percent * (n_a + n_b - most))
+def _may_link(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """Whether sizes, places in the order and bitmaps leave room for enough shared shingles."""
+    met = F.least(a("at"), b("at")) + F.least(a("n") - a("at"), b("n") - b("at"))
+    differ = sum(
+        (F.bit_count(a("have")[bits].bitwiseAND(b("lack")[bits]).bitwiseOR(a("lack")[bits].bitwiseAND(b("have")[bits]))) for bits in BITMAP),
+        F.lit(0))
+    # With s shared shingles of n1 + n2, the link needs 100 s >= percent (n1 + n2 - s).
+    total = a("n") + b("n")
+    return (
+        (100 * F.least(a("n"), b("n")) >= percent * F.greatest(a("n"), b("n")))
+        & ((100 + percent) * met >= percent * total)
+        & ((100 + percent) * (total - differ) >= 2 * percent * total)
+    )
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
+def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose full shingle sets link."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = None, None
-            linked = []
+            last_a, own, linked = None, None, []
             lengths = np.diff(string_bytes(batch.column(2))[1]) + np.diff(string_bytes(batch.column(3))[1])
             for first, last in byte_slices(lengths):
                 part = batch.slice(first, last - first)
                 for a, text, other in zip(part.column(0).to_pylist(), part.column(2), _sets(part.column(3), words, ranks)):
-                    if known[0] != a:
-                        known = a, next(_sets(pa.array([text.as_py()]), words, ranks))
-                    own = known[1]
+                    if last_a != a:
+                        last_a, own = a, next(_sets(pa.array([text.as_py()]), words, ranks))
                     shared = len(np.intersect1d(own, other, assume_unique=True))
                     linked.append(100 * shared >= percent * (len(own) + len(other) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    with_b = pairs.distinct().join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = stored(pairs.distinct(), "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # A table of at most FILTER_SLOTS hash slots keeps most other texts out of the shuffle.
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
+    near = rows.withColumn("slot", slot).join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi")
+    texts = stored(near.join(ids, "id").select("id", "text").dropDuplicates(["id"]), "texts")
+    both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
+        texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
