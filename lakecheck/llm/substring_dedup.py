@@ -86,7 +86,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep: tuple[str, ...] = (),
-    chunk_bytes: int = 16 << 20,
+    chunk_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Remove each word that lies in a window of ``window`` words which also starts in a document with a smaller id.
 
@@ -101,6 +101,8 @@ def remove_repeated_passages(
     in ``keep`` are ignored.
     """
     total = documents.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
+    # Each chunk sends something to each bucket, so chunks grow with the root of the input, up to 256 MB.
+    chunk_bytes = max(chunk_bytes, min(256 << 20, 256 * math.isqrt(total)))
     chunks = max(1, math.ceil(total / chunk_bytes))
     kept_fields = F.struct(*(F.col(c) for c in keep)) if keep else F.struct(F.lit(None).cast("string").alias("none"))
     rows = documents.select(
@@ -200,8 +202,8 @@ def remove_repeated_passages(
             counts.append(words.counts)
             removed.append(np.bincount(words.document[covered], minlength=len(numbers)))
             texts.append(_without(words, covered))
-        text = pa.chunked_array(texts, pa.large_string()).cast(pa.string())
-        text = pc.if_else(table["text"].is_valid(), text, None)
+        known_text = pa.array(table["text"].is_valid().to_numpy())
+        text = pc.if_else(known_text, pa.concat_arrays(texts).cast(pa.string()), pa.scalar(None, pa.string()))
         return pa.table({
             "id": table["id"], "kept_text": text, "n_words": np.concatenate(counts), "n_removed": np.concatenate(removed), "kept": table["kept"]})
 
