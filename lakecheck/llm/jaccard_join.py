@@ -122,18 +122,20 @@ def link_similar_documents(
     described = stored(rows.mapInArrow(describe, SETS), "sets")
     same_set = ["n", "set_key1", "set_key2"]
     sets = described.where("n > 0 and id is not null").groupBy(same_set).agg(
-        F.min("id").alias("rep"), *(F.first(c).alias(c) for c in ("prefix", "prefix_key", *BITMAP)))
+        F.min("id").alias("rep"), *(F.first(c).alias(c) for c in ("prefix_key", *BITMAP)))
     sets = stored(sets, "distinct-sets")
 
     same_group = ["n", "prefix_key"]
     groups = sets.groupBy(same_group).agg(
-        F.min("rep").alias("group"), F.first("prefix").alias("prefix"),
+        F.min("rep").alias("group"),
         F.struct(*(F.bit_and(b).alias(b) for b in BITMAP)).alias("have"),
         F.struct(*(F.bit_and(F.bitwise_not(b)).alias(b) for b in BITMAP)).alias("lack"))
+    groups = stored(groups, "groups")
     facts = ["n", "have", "lack"]
-    entries = groups.select("group", "prefix_key", *facts, F.posexplode("prefix").alias("at", "token"))
+    entries = described.select("id", "prefix").join(groups.select(F.col("group").alias("id")), "id").select(
+        F.col("id").alias("group"), F.posexplode("prefix").alias("at", "token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
-    entries = stored(entries.join(shared, "token"), "prefixes")
+    entries = stored(entries.join(shared, "token").join(groups, "group").select("token", "group", "prefix_key", "at", *facts), "prefixes")
     members = sets.select("n", "prefix_key", "rep")
 
     # First pass: the smallest id in each band of sizes is compared with the others of the band.
