@@ -9,7 +9,8 @@ members of the others are compared on their full sets.
 Every set also has a bitmap in which each of its shingles flips one bit.  Shared shingles
 cancel out between two bitmaps, so the bits that differ are a lower bound of the
 shingles that do; a group keeps the bits that all its members have or lack.  The bound
-is part of the join condition, and drops most pairs just below the threshold.
+is part of the join condition, and drops most pairs just below the threshold.  Pairs that
+pass it are held against longer bitmaps, in proportion to the sets, before any text is read.
 
 What is asked for are the classes of linked documents, so pairs inside a class found
 already need no comparison.  A first pass compares each set only with the smallest id
@@ -34,7 +35,7 @@ from lakecheck.llm.tables import stored
 SLOTS = 1 << 16
 FILTER_SLOTS = 1 << 18
 BITMAP = ("bits0", "bits1", "bits2", "bits3")
-SETS = "id long, n int, prefix array<long>, prefix_key long, set_key1 long, set_key2 long, " + ", ".join(f"{b} long" for b in BITMAP)
+SETS = "id long, n int, prefix array<long>, prefix_key long, set_key1 long, set_key2 long, " + ", ".join(f"{b} long" for b in BITMAP) + ", bitmap binary"
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -83,6 +84,19 @@ def _sets(texts: pa.Array, words: int, ranks: np.ndarray) -> Iterator[np.ndarray
             yield np.unique(tokens[a:b])
 
 
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Bits flipped once per shingle, at least twice as many as shingles and a power of two."""
+    size = max(256, 1 << (2 * len(tokens) - 1).bit_length())
+    return (np.bincount((mixed(tokens, 5) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8)
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two bitmaps differ; the longer one is folded to the length of the other."""
+    left, right = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    right = np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)
+    return int(np.bitwise_count(left ^ right).sum())
+
+
 def link_similar_documents(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -102,13 +116,15 @@ def link_similar_documents(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prefixes, keys, flips = [], [], [], []
+            sizes, prefixes, keys, flips, bitmaps = [], [], [], [], []
             for tokens in _sets(batch.column(1), words, ranks):
                 n = len(tokens)
                 prefix = tokens[: n + (-n * percent // 100) + 1] if n else tokens
                 sizes.append(n)
                 prefixes.append(prefix.view(np.int64))
-                flips.append(np.bincount((mixed(tokens, 5) & np.uint64(255)).astype(np.int64), minlength=256) & 1)
+                bitmap = parity_bitmap(tokens)
+                bitmaps.append(np.packbits(bitmap).tobytes())
+                flips.append(bitmap.reshape(-1, 256).sum(0) & 1)
                 keys.append([mixed(prefix, 2).sum(), mixed(tokens, 3).sum(), mixed(tokens, 4).sum()])
             keys = np.array(keys, np.uint64).reshape(-1, 3).view(np.int64)
             bits = np.packbits(np.array(flips, np.uint8).reshape(-1, 256), axis=1).view(np.int64)
@@ -117,7 +133,7 @@ def link_similar_documents(
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0), "n": np.array(sizes, np.int32), "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                 "prefix_key": keys[:, 0], "set_key1": keys[:, 1], "set_key2": keys[:, 2],
-                **dict(zip(BITMAP, bits.T))})
+                **dict(zip(BITMAP, bits.T)), "bitmap": pa.array(bitmaps, pa.binary())})
 
     described = stored(rows.mapInArrow(describe, SETS), "sets")
     same_set = ["n", "set_key1", "set_key2"]
@@ -146,7 +162,7 @@ def link_similar_documents(
         (F.col("group") > F.col("center.group")) & _may_link(lambda c: F.col(c), lambda c: F.col(f"center.{c}"), percent))
     outside = meets.select(F.col("center.group").alias("a"), *same_group).distinct().join(members, same_group).select("a", F.col("rep").alias("b"))
     inside = members.join(groups.select(*same_group, "group"), same_group).where("rep > `group`").select(F.col("group").alias("a"), F.col("rep").alias("b"))
-    links = stored(_verified(rows, outside.unionByName(inside), words, percent, ranks), "links")
+    links = stored(_verified(rows, described, outside.unionByName(inside), words, percent, ranks), "links")
     classes = connected_components(links)
 
     # Second pass: sets that share a prefix shingle but are in different classes so far.
@@ -166,7 +182,7 @@ def link_similar_documents(
     for side in "ab":
         place = [f"{c}_{side}" for c in (*same_group, "class")]
         pairs = pairs.join(labelled.select(*(F.col(c.removesuffix(f"_{side}")).alias(c) for c in place), F.col("rep").alias(side)), place)
-    more = _verified(rows, pairs.select("a", "b"), words, percent, ranks)
+    more = _verified(rows, described, pairs.select("a", "b"), words, percent, ranks)
     classes = connected_components(links.unionByName(more))
 
     named = sets.select(*same_set, "rep").join(classes, F.col("rep") == F.col("node"), "left").select(
@@ -192,7 +208,9 @@ def _may_link(a: Callable[[str], Column], b: Callable[[str], Column], percent: i
     )
 
 
-def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
+def _verified(
+    rows: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int, ranks: np.ndarray
+) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose full shingle sets link."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +226,19 @@ def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int, ranks
                     linked.append(100 * shared >= percent * (len(own) + len(other) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = stored(pairs.distinct(), "pairs")
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(2).to_numpy()
+            differ = np.array([differing_bits(a, b) for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())], np.int64)
+            fits = (100 + percent) * (total - differ) >= 2 * percent * total
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(fits))
+
+    bitmaps = described.select("id", "n", "bitmap").dropDuplicates(["id"])
+    pairs = pairs.distinct()
+    for side in "ab":
+        pairs = pairs.join(bitmaps.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in bitmaps.columns)), side)
+    pairs = pairs.select("a", "b", (F.col("n_a") + F.col("n_b")).cast("long").alias("total"), "bitmap_a", "bitmap_b")
+    pairs = stored(pairs.mapInArrow(sift, "a long, b long"), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # A table of at most FILTER_SLOTS hash slots keeps most other texts out of the shuffle.
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
