@@ -39,4 +39,4 @@ def sample_vectors(frame: DataFrame, column: str, count: int, size: int) -> np.n
     """``count`` vectors chosen by a hash, so that reruns agree."""
     rows = frame.select(F.col(column).cast("array<double>").alias("v")).dropDuplicates(["v"])
     rows = rows.orderBy(F.xxhash64("v"), "v").limit(count).collect()
-    return np.array([list(r.v) + [0.0] * (size - len(r.v)) for r in rows]).reshape(-1, size)
+    return np.array([list(r.v) + [0.0] * (size - len(r.v)) for r in rows]).reshape(len(rows), size)
