@@ -26,7 +26,9 @@ def _parses(text: Column, kind: str) -> Column:
         return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     if kind == "timestamp":
         return text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d") & F.try_to_timestamp(text).isNotNull()
-    return text.try_cast(kind).isNotNull()
+    # Codes such as 12D or 00123 are text: as numbers they would lose characters.
+    number = r"^[+-]?(0|[1-9]\d*)$" if kind != "double" else r"^[+-]?(0|[1-9]\d*)?(\.\d*)?([eE][+-]?\d+)?$"
+    return text.rlike(number) & text.try_cast(kind).isNotNull()
 
 
 def infer_types(df: DataFrame, share: float = 0.95) -> DataFrame:

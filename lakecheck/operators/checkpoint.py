@@ -49,7 +49,7 @@ def evaluate_resilient(df: DataFrame, checks: Sequence[Check]) -> list[tuple]:
                 rows += [tuple(r) for r in validate(df, [c]).collect()]
             except Exception as exc:  # this check fails at run time: report it and go on
                 rows.append((c.check_no, c.check_type, c.column, False, None, None, None, None, None, None,
-                             f"{type(exc).__name__}: {exc}"[:1000]))
+                             f"{type(exc).__name__}: {exc}"))
         return rows
 
 

@@ -300,6 +300,8 @@ def _bound_literal(value, dtype: T.DataType) -> Column:
         # Through ISO text, so the wall-clock value does not depend on any time zone.
         text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
         return F.lit(text).cast(dtype)
+    if isinstance(value, (int, float)) and isinstance(dtype, (T.IntegralType, T.DecimalType)):
+        return F.lit(value)  # compared in the wider of both types, so fractions and large bounds hold
     return F.lit(value).cast(dtype)
 
 

@@ -25,8 +25,10 @@ def unexpected_rows(df: DataFrame, check: Check) -> DataFrame:
     if check.check_type == "unique":
         key = unique_key(check)
         scoped = df.where(scope_of(check) & ~unique_missing(check))
-        repeated = scoped.groupBy(*[qcol(k) for k in key]).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-        return scoped.join(repeated.drop("__n"), key, "left_semi")
+        named = [qcol(k).alias(f"__key{i}") for i, k in enumerate(key)]
+        repeated = scoped.groupBy(*named).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+        same = [qcol(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(key)]
+        return scoped.join(repeated, same, "left_semi")
     return df.where(row_predicates(df, check).unexpected)
 
 

@@ -243,7 +243,7 @@ def refresh_tables(spark: SparkSession, definitions: Mapping[str, DataFrame], fo
             write_overwrite(definitions[table_name], path)
             status, error = "completed", None
         except Exception as exc:  # a failed table is logged; the others still refresh
-            status, error = "failed", f"{type(exc).__name__}: {exc}"[:1000]
+            status, error = "failed", f"{type(exc).__name__}: {exc}"
         log_rows.append((refresh_id, table_name, path, status, error, at))
     log = literal_rows(
         spark, log_rows, "refresh_id string, table_name string, path string, status string, error string, "

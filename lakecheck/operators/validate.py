@@ -128,7 +128,7 @@ def _schema_rows(df: DataFrame, checks: list[Check]) -> list[Column]:
 
 
 def _error_struct(check: Check, message: str) -> Column:
-    return _result_struct(check, False, None, None, None, None, error=message[:1000])
+    return _result_struct(check, False, None, None, None, None, error=message)
 
 
 def _literal_frame(df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -213,13 +213,13 @@ def _unique_branch(df: DataFrame, check: Check) -> DataFrame:
     groups = (
         df.where(scope_of(check))
         .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("missing", missing)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__missing", missing)
     )
     totals = groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).alias("m"),
-        F.coalesce(F.sum(F.when(~F.col("missing") & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("u"),
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("__missing"), F.col("__n"))), F.lit(0)).alias("m"),
+        F.coalesce(F.sum(F.when(~F.col("__missing") & (F.col("__n") > 1), F.col("__n"))), F.lit(0)).alias("u"),
     )
     n, m, u = F.col("n"), F.col("m"), F.col("u")
     ok, pct = row_outcome(check, n, m, u)
