@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import Check, CheckDefinitionError, with_parameters
 from lakecheck.operators.suites import load_suite
-from lakecheck.operators.validate import RESULT_SCHEMA, number_checks, validate
+from lakecheck.operators.validate import RESULT_SCHEMA, evaluate, validation_verdict
 
 
 @dataclass(frozen=True)
@@ -32,27 +32,6 @@ class Pair:
     suite_name: str
 
 
-def evaluate_resilient(df: DataFrame, checks: Sequence[Check]) -> list[tuple]:
-    """Result rows of a suite; checks failing at run time are retried singly.
-
-    A run-time error in a user expression fails the fused job; the checks are
-    then evaluated one by one and the failing ones reported with their error.
-    The result is one small row per check.
-    """
-    numbered = number_checks(checks)
-    try:
-        return [tuple(r) for r in validate(df, numbered).collect()]
-    except Exception:  # a run-time failure of the fused job; fall back to one job per check
-        rows = []
-        for c in numbered:
-            try:
-                rows += [tuple(r) for r in validate(df, [c]).collect()]
-            except Exception as exc:  # this check fails at run time: report it and go on
-                rows.append((c.check_no, c.check_type, c.column, False, None, None, None, None, None, None,
-                             f"{type(exc).__name__}: {exc}"))
-        return rows
-
-
 def _filled(check: Check, parameters: dict) -> Check:
     """The check with run-time parameters in its bounds; an unfilled one is left to fail as broken."""
     try:
@@ -95,25 +74,36 @@ def _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time
     for pair in pairs:
         version, checks = load_suite(suites, pair.suite_name)
         checks = [_filled(c, parameters) for c in checks]
-        for r in evaluate_resilient(pair.table, checks):
+        for r in evaluate(pair.table, checks):
             rows.append((pair.asset, pair.suite_name, version, pipeline_stage, run_id, run_name, run_time, *r))
     history = literal_rows(spark, rows, HISTORY_SCHEMA).withColumn("run_date", F.to_date("run_time"))
     (history.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "run_id").parquet(history_path))
-    stored = spark.read.parquet(history_path).where(F.col("run_id") == run_id)
+    stored = read_history(spark, history_path, run_time.date()).where(F.col("run_id") == run_id)
     metrics = stored.select(
         "asset", "column_name", F.concat_ws(".", "suite", F.col("check_no").cast("string"), "check_type").alias("metric"),
-        F.coalesce("observed_value", F.col("unexpected_count").cast("double")).alias("value"), "run_id", "run_time")
+        F.coalesce("observed_value", F.col("unexpected_count").cast("double")).alias("value"),
+        F.col("observed_text").alias("value_text"), "run_id", "run_time")
     (metrics.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(metrics_path))
     return verdicts(stored)
 
 
+def read_history(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
+    """The stored history, or one day's part of it without listing the others; run ids stay text."""
+    reader = spark.read.schema(HISTORY_SCHEMA + ", run_date date").option("basePath", path)
+    return reader.parquet(path if day is None else f"{path.rstrip('/')}/run_date={day.isoformat()}")
+
+
 def verdicts(history: DataFrame) -> DataFrame:
     """One pass/fail verdict per run, asset and suite."""
-    return history.groupBy("run_id", "asset", F.col("suite").alias("suite_name"), "suite_version").agg(
-        F.count(F.lit(1)).alias("checks"), F.count_if(~F.col("success")).alias("failed")).withColumn(
-        "success", F.col("failed") == 0)
+    return validation_verdict(history.withColumnRenamed("suite", "suite_name"),
+                              ["run_id", "asset", "suite_name", "suite_version"])
+
+
+def run_verdict(history: DataFrame) -> DataFrame:
+    """One pass/fail verdict per run over all its pairs, on which a pipeline can stop."""
+    return validation_verdict(history, ["run_id"])
 
 
 def quality_report(history: DataFrame) -> DataFrame:

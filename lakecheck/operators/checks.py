@@ -254,8 +254,10 @@ def kwargs_of(check: Check) -> dict:
     if check.check_type == "column_set":
         out["columns"] = list(check.columns)
         out["exact"] = check.exact
-    elif check.columns and check.check_type in ("expression", "custom"):
+    elif check.columns:
         out["columns"] = list(check.columns)
+    if check.ignore_if_missing != "all":
+        out["ignore_if_missing"] = check.ignore_if_missing
     return out
 
 

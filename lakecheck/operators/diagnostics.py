@@ -59,8 +59,8 @@ def unexpected_value_counts(df: DataFrame, check: Check, n: int = 5) -> DataFram
     true when the listed counts do not cover every offending row.
     """
     offenders = unexpected_rows(df, check)
-    label = value_label(offending_value(check))
-    counts = offenders.groupBy(label.alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    counts = (offenders.groupBy(offending_value(check).alias("__value")).agg(F.count(F.lit(1)).alias("count"))
+              .select(value_label(F.col("__value")).alias("value"), "count"))
     order = [F.desc("count"), F.asc("value")]
     top = counts.orderBy(*order).limit(n)
     total = offenders.agg(F.count(F.lit(1))).scalar()
@@ -157,7 +157,8 @@ def validate_with_detail(df: DataFrame, checks: Sequence[Check], level: str = "S
             .alias("partial_unexpected_list"))
         out = out.join(sample, "check_no", "left")
         if level in ("SUMMARY", "COMPLETE"):
-            counted = offenders.groupBy("check_no", "shown").agg(F.count(F.lit(1)).alias("count"))
+            counted = offenders.groupBy("check_no", "shown", "num_key", "text_key").agg(
+                F.count(F.lit(1)).alias("count"))
             top = _top_per_check(counted, [F.desc("count"), F.asc("shown")], sample_size)
             listed = top.groupBy("check_no").agg(
                 F.transform(F.array_sort(F.collect_list(F.struct("__rank", "shown", "count"))),

@@ -40,18 +40,16 @@ def append_history(tagged: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("run_date").parquet(path))
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("mergeSchema", True).parquet(path)
-
-
 def read_run(spark: SparkSession, path: str, run_id: str, run_time: dt.datetime) -> DataFrame:
-    """One run's rows of the history: its run-date partition only, then its run id."""
-    return (read_history(spark, path)
-            .where(F.col("run_date") == F.lit(run_time.date()))
+    """One run's rows of the history, reading only the folder of its run date."""
+    day = f"{path.rstrip('/')}/run_date={run_time.date().isoformat()}"
+    return (spark.read.option("basePath", path).option("mergeSchema", True).parquet(day)
             .where(F.col("run_id") == run_id))
 
 
 METRICS_SCHEMA = "asset string, column_name string, metric string, value double, run_id string, run_time timestamp_ntz"
+# Metrics that are no numbers, such as the earliest date of a column, are stored as text.
+TEXT_METRIC = "value_text string"
 
 
 def append_metrics(metrics: DataFrame, path: str) -> None:
@@ -61,6 +59,6 @@ def append_metrics(metrics: DataFrame, path: str) -> None:
 
 def latest_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The latest stored value of each (asset, column_name, metric)."""
-    metrics = spark.read.parquet(path)
+    metrics = spark.read.schema(f"{METRICS_SCHEMA}, {TEXT_METRIC}").parquet(path)
     w = Window.partitionBy("asset", "column_name", "metric").orderBy(F.desc("run_time"), F.desc("run_id"))
     return metrics.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")

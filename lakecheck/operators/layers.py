@@ -19,6 +19,7 @@ batch replaces its own files instead of adding rows twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -30,6 +31,7 @@ from lakecheck.functions.literal import literal_rows
 from lakecheck.sources.files import run_filter
 from lakecheck.sinks.writers import (
     check_schema_compatible,
+    store_small,
     stored_schema,
     write_append,
     write_overwrite,
@@ -79,8 +81,9 @@ def delivery(bronze: DataFrame, runs: Sequence[str] | DataFrame) -> DataFrame:
     A literal list becomes a run filter that reaches the Parquet scan (row
     groups of other runs are skipped); a run listed more than once is then
     joined with its listing count.  A listing given as a DataFrame (one row
-    per listing in ``run_path``) is joined; it is small next to bronze, and AQE
-    broadcasts it after measuring it, so bronze rows are not shuffled.
+    per listing in ``run_path``) is joined; read from a stored table, its size
+    is known at planning time, so a small one is broadcast and bronze rows are
+    not shuffled.
     Tables without a run column are snapshot tables, delivered whole.
     """
     if RUN_COLUMN not in bronze.columns:
@@ -99,10 +102,6 @@ def delivery(bronze: DataFrame, runs: Sequence[str] | DataFrame) -> DataFrame:
     return selected.unionByName(again)
 
 
-def runs_frame(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
-    return literal_rows(spark, [(r,) for r in runs], f"{RUN_COLUMN} string")
-
-
 def load_incremental(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse,
                      runs: Sequence[str] | DataFrame) -> None:
     """Append the deliveries of ``runs`` of every bronze table to silver.
@@ -110,8 +109,11 @@ def load_incremental(spark: SparkSession, bronze: Mapping[str, DataFrame], lake:
     No de-duplication: repeats inside a delivery, re-deliveries in later runs
     and runs listed twice are all stored.  Snapshot tables (without a run
     column) are appended once per call.  Every table's schema is checked
-    against silver before anything is written.
+    against silver before anything is written.  A listing given as a DataFrame
+    is stored in the lake first.
     """
+    if isinstance(runs, DataFrame):
+        runs = store_small(runs.select(RUN_COLUMN), lake.path("load_listings", uuid.uuid4().hex))
     deliveries = {name: delivery(df, runs) for name, df in bronze.items()}
     for name, df in deliveries.items():
         check_schema_compatible(df, stored_schema(spark, lake.silver(name), fmt=lake.fmt), allow_new_columns=False)
@@ -127,14 +129,14 @@ def load_full(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakeho
 
 def load(spark: SparkSession, bronze: Mapping[str, DataFrame], lake: Lakehouse, runs: Sequence[str],
          load_type: str) -> None:
-    """Run loads of the given type, one run after another.
+    """Run a load of the given type over the listed runs.
 
-    ``incremental_load`` appends, ``full_load`` replaces; any other type is an
+    ``incremental_load`` appends all runs in one load, so snapshot tables come
+    once; ``full_load`` replaces, one run after another.  Any other type is an
     error rather than a silent overwrite.
     """
     if load_type == INCREMENTAL:
-        for run in runs:
-            load_incremental(spark, bronze, lake, [run])
+        load_incremental(spark, bronze, lake, runs)
     elif load_type == FULL:
         for run in runs:
             load_full(spark, bronze, lake, run)
@@ -231,8 +233,6 @@ def refresh_tables(spark: SparkSession, definitions: Mapping[str, DataFrame], fo
     status and time; a failing table is logged as failed and the others still
     refresh.
     """
-    import uuid
-
     refresh_id = refresh_id or uuid.uuid4().hex
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     selected = [n for n in definitions if only is None or n in only]

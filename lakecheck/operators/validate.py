@@ -21,6 +21,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    PythonException,
+    SparkRuntimeException,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +57,10 @@ RESULT_SCHEMA = (
 )
 RESULT_COLUMNS = [f.split()[0] for f in RESULT_SCHEMA.split(", ")]
 
+# Errors that the data or a check's own expression cause; a lost executor is none of them.
+DATA_ERRORS = (AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+               IllegalArgumentException, NumberFormatException, PythonException, SparkRuntimeException)
+
 
 def number_checks(checks: Sequence[Check]) -> list[Check]:
     """Give every check a number: its own, or its 1-based position."""
@@ -262,6 +276,30 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return result.coalesce(1).sortWithinPartitions("check_no")
 
 
+def evaluate(df: DataFrame, checks: Sequence[Check]) -> list[tuple]:
+    """Run a suite now and return its result rows, surviving checks that fail on the data.
+
+    A value that a check's expression cannot handle fails the fused job.  The
+    suite is then halved until the failing checks stand alone; they are
+    reported with their error and the others with their results.  Other
+    failures, such as lost executors, are raised.
+    """
+    numbered = number_checks(checks)
+    try:
+        return [tuple(r) for r in validate(df, numbered).collect()]
+    except DATA_ERRORS as exc:
+        if len(numbered) == 1:
+            c = numbered[0]
+            return [(c.check_no, c.check_type, c.display_column(), False, *[None] * 6, f"{type(exc).__name__}: {exc}")]
+        half = len(numbered) // 2
+        return evaluate(df, numbered[:half]) + evaluate(df, numbered[half:])
+
+
+def validate_catching_errors(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """:func:`evaluate` as a table of results."""
+    return literal_rows(df.sparkSession, evaluate(df, checks), RESULT_SCHEMA)
+
+
 def validation_verdict(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce results to one pass/fail flag (per group of ``by`` columns)."""
     grouped = results.groupBy(*by) if by else results.groupBy()
@@ -272,11 +310,6 @@ def validation_verdict(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def range_ok(value: Column, check: Check, dtype: T.DataType = T.DoubleType()) -> Column:
-    """Whether a computed statistic lies within a check's bounds."""
-    return _bounded(value, dtype, check)
-
-
 def validate_by_group(df: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
     """Evaluate row checks separately for every group of ``by`` in one aggregate.
 

@@ -18,6 +18,8 @@ from lakecheck.functions.columns import format_utc_offset
 from lakecheck.functions.literal import ntz_literal
 
 STATUS_OK = "ok"
+# Session setting under which the JSON parser accepts objects that repeat a field.
+REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _get(v: Column, path: str, kind: str) -> Column:
@@ -27,12 +29,22 @@ def _get(v: Column, path: str, kind: str) -> Column:
 def with_parsed(df: DataFrame, payload: str = "payload", into: str = "__v") -> DataFrame:
     """Add the payload parsed once into a variant column.
 
+    The variant is NULL unless the text is exactly one JSON value; of a
+    repeated field the last occurrence counts.  The parser ignores text after
+    a complete value, so the payload is parsed as the first element of an array
+    that ends with the payload's hash: only a single complete value leaves the
+    hash in second place.
+
     The variant is produced by a one-row generator, so the optimizer cannot
     copy the parse into later filters and projections: each text is parsed
     exactly once however many fields are read from it.
     """
-    parsed = F.struct(F.try_parse_json(F.col(payload)).alias(into))
-    return df.select("*", F.inline(F.array(parsed)))
+    df.sparkSession.conf.set(REPEATED_FIELDS, "true")
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(","), seal, F.lit("]")))
+    single = F.transform(F.array(sealed), lambda v: F.struct(
+        F.when(_get(v, "$[1]", "string") == seal, _get(v, "$[0]", "variant")).alias(into)))
+    return df.select("*", F.inline(single))
 
 
 def payload_status(payload: Column, parsed: Column) -> Column:
@@ -42,14 +54,10 @@ def payload_status(payload: Column, parsed: Column) -> Column:
     the string "200".
     """
     is_object = payload.rlike(r"^\s*\{")
-    is_array = payload.rlike(r"^\s*\[")
-    complete = (
-        F.when(is_object, payload.rlike(r"\}\s*$")).when(is_array, payload.rlike(r"\]\s*$")).otherwise(True)
-    )
     cod = _get(parsed, "$.cod", "string")
     return (
         F.when(payload.isNull(), "null")
-        .when(parsed.isNull() | ~complete, "invalid")
+        .when(parsed.isNull(), "invalid")
         .when(is_object & ~F.coalesce(cod == "200", F.lit(False)), "error")
         .otherwise(STATUS_OK)
     )

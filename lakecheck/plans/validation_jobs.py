@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakecheck.functions.literal import literal_rows, ntz_literal
 from lakecheck.functions.names import column_name_mapping, normalize_column_names
 from lakecheck.operators import checks as C
-from lakecheck.operators.checkpoint import Pair, quality_report, run_checkpoint
+from lakecheck.operators.checkpoint import Pair, quality_report, read_history, run_checkpoint
 from lakecheck.operators.diagnostics import (
     offending_row_counts,
     unexpected_rows,
@@ -21,10 +21,11 @@ from lakecheck.operators.diagnostics import (
 )
 from lakecheck.operators.history import append_history, append_metrics, latest_metrics, read_run, tag_results
 from lakecheck.operators.suites import latest_suite_versions, load_suite, read_suite_table, store_suite, suite_frame
-from lakecheck.operators.validate import validate, validate_by_group
+from lakecheck.operators.validate import validate, validate_by_group, validate_catching_errors
 from lakecheck.plans.check_jobs import STANDARD_INVOICED, STANDARD_INVOICED_COLUMNS
 from lakecheck.plans.tables import table
 from lakecheck.session import new_run_folder, workspace
+from lakecheck.sinks.writers import store_small
 
 RESULT = ["check_no", "check_type", "column_name", "success", "element_count", "missing_count",
           "unexpected_count", "unexpected_percent"]
@@ -114,7 +115,7 @@ def sale_suite_with_broken_checks(spark: SparkSession, root: str) -> DataFrame:
         C.Check("values_be_odd", column="Quantity"),
         C.between("Quantity", min=1),
     ]
-    return validate(table(spark, root, "fact_sale"), suite).select(
+    return validate_catching_errors(table(spark, root, "fact_sale"), suite).select(
         "check_no", "success", "unexpected_count", F.col("error").isNotNull().alias("has_error"))
 
 
@@ -325,9 +326,9 @@ def gated_incremental_load(spark: SparkSession, root: str, runs: list[str] | Non
     stored = spark.read.parquet(f"{lake}/history/delivery_checks")
     per_run = stored.groupBy("run_path").agg(F.max("__rows").alias("row_count"),
                                              F.bool_and("success").alias("success"))
-    verdict = listing.join(per_run, "run_path", "left").select(
+    verdict = store_small(listing.join(per_run, "run_path", "left").select(
         "run_path", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce("success", F.lit(True)).alias("success"))
+        F.coalesce("success", F.lit(True)).alias("success")), f"{lake}/history/delivery_verdicts")
     passing = verdict.where("success").select("run_path")
     scoped.join(passing, "run_path", "left_semi").write.mode("append").parquet(f"{lake}/silver/fact_sale")
     failing = verdict.where(~F.col("success")).select("run_path")
@@ -368,14 +369,16 @@ def people_drift(spark: SparkSession, root: str) -> DataFrame:
         F.sort_array(F.collect_set("gender")).alias("genders"),
         F.min(F.char_length("lastName")).alias("len_lo"), F.max(F.char_length("lastName")).alias("len_hi")).first()
     size = min(SAMPLE_SIZE, fit["n"])
-    suite = [C.row_count(size, size).numbered(1)]
-    if fit["lo"] is not None:
-        suite.append(C.between("birthDate", fit["lo"], fit["hi"]).numbered(2))
-    suite.append(C.in_set("gender", fit["genders"] or []).numbered(3))
-    if fit["len_lo"] is not None:
-        suite.append(C.length("lastName", fit["len_lo"], fit["len_hi"]).numbered(4))
+    # A column without values in the sample admits none in the table: its range is the empty set.
+    suite = [
+        C.row_count(size, size),
+        C.between("birthDate", fit["lo"], fit["hi"]) if fit["lo"] is not None else C.in_set("birthDate", []),
+        C.in_set("gender", fit["genders"]),
+        C.length("lastName", fit["len_lo"], fit["len_hi"]) if fit["len_lo"] is not None else C.in_set("lastName", []),
+    ]
     results = validate(people, suite)
-    return results.select("check_no", "check_type", "column_name", "success",
+    kinds = F.array(*[F.lit(kind) for kind in ("row_count", "between", "in_set", "length")])
+    return results.select("check_no", kinds[F.col("check_no") - 1].alias("check_type"), "column_name", "success",
                           F.coalesce("unexpected_count", F.lit(0)).cast("bigint").alias("unexpected_count"))
 
 
@@ -425,7 +428,7 @@ def quality_summary(spark: SparkSession, root: str) -> DataFrame:
     for run_id, hour in (("r1", 1), ("r2", 2)):
         run_checkpoint(spark, _pairs(spark, root), suites, f"{folder}/history", f"{folder}/metrics",
                        run_id, dt.datetime(2024, 1, 31, hour, 0, 0))
-    return quality_report(spark.read.parquet(f"{folder}/history"))
+    return quality_report(read_history(spark, f"{folder}/history"))
 
 
 def header_mapping(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@
   merge small ones, so one hot date does not land in a single task.
 * :func:`land_text` stores raw response bodies untransformed, one text record
   each, foldered by partition columns.
+* :func:`store_small` stores a small table whose size later joins should know.
 * :func:`write_snapshot` writes a compressed copy that never replaces an
   existing one.
 
@@ -21,16 +22,34 @@ atomic on plain Parquet: one writer per table is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Record separator used between landed text bodies.  It cannot occur in JSON
-# text (control characters must be escaped there), so bodies containing line
-# breaks still read back whole.
-RECORD_SEPARATOR = "\x1e"
+from lakecheck.functions.literal import literal_rows
+
+MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def all_cores(spark: SparkSession) -> Iterator[None]:
+    """Keep a rebalanced write of little data in one task per core.
+
+    Rebalancing merges partitions up to 1 MB whatever the number of cores.  A
+    write into many folders costs time per folder, not per byte, so merging
+    stops at 16 KB while it runs.
+    """
+    before = spark.conf.get(MIN_PARTITION_SIZE)
+    spark.conf.set(MIN_PARTITION_SIZE, "16k")
+    try:
+        yield
+    finally:
+        spark.conf.set(MIN_PARTITION_SIZE, before)
 
 
 class SchemaConflict(ValueError):
@@ -107,28 +126,56 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
         writer = writer.option("overwriteSchema", True)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    with all_cores(df.sparkSession):
+        writer.save(path)
+
+
+def store_small(df: DataFrame, path: str) -> DataFrame:
+    """Store a small table and read it back, so that planning knows its size and can broadcast it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def record_marker(spark: SparkSession, path: str) -> str:
+    """The text between landed records of ``path``: random, chosen at the first landing and stored beside it.
+
+    No body can hold it by accident, whatever characters bodies contain.
+    """
+    stored = f"{path.rstrip('/')}_marker"
+    try:
+        return "\x1e" + spark.read.text(stored).first()["value"]
+    except AnalysisException:
+        marker = uuid.uuid4().hex
+        literal_rows(spark, [(marker,)], "value string").write.text(stored)
+        return "\x1e" + marker
 
 
-def land_text(df: DataFrame, path: str, body: str, partition_by: Sequence[str]) -> None:
+def land_text(df: DataFrame, path: str, body: str, key: str, partition_by: Sequence[str]) -> None:
     """Store text bodies unchanged, one record each, foldered by ``partition_by``.
 
-    Appends: landing again adds new records and leaves earlier folders as they
-    are.  The rebalance keeps each folder's bodies together while letting AQE
-    split an unusually large folder over several tasks.
+    A record is the row's ``key``, a line break and the body, so a body's own
+    first characters (a byte-order mark, say) never begin a file.  Landing
+    again adds new records and leaves earlier ones as they are.
     """
-    (df.select(body, *partition_by)
-     .hint("rebalance", *partition_by)
-     .write.mode("append")
-     .option("lineSep", RECORD_SEPARATOR)
-     .partitionBy(*partition_by)
-     .text(path))
-
-
-def read_landed_text(spark: SparkSession, path: str, body: str = "payload") -> DataFrame:
-    """Read landed bodies back; partition folders become columns."""
-    return (spark.read.option("lineSep", RECORD_SEPARATOR).text(path)
-            .withColumnRenamed("value", body))
+    spark = df.sparkSession
+    record = F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\n"), F.col(body))
+    writer = (df.select(record.alias("value"), *partition_by)
+              .hint("rebalance", *partition_by)
+              .write.mode("append")
+              .option("lineSep", record_marker(spark, path))
+              .partitionBy(*partition_by))
+    with all_cores(spark):
+        writer.text(path)
+
+
+def read_landed_text(spark: SparkSession, path: str, body: str, key: str, partition_by: Sequence[str]) -> DataFrame:
+    """Read landed bodies back with their key and folder columns, all as text."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("value", *partition_by)])
+    records = spark.read.schema(schema).option("lineSep", record_marker(spark, path)).text(path)
+    return records.select(
+        *partition_by,
+        F.nullif(F.substring_index("value", "\n", 1), F.lit("")).alias(key),
+        F.substr(F.col("value"), F.locate("\n", "value") + 1).alias(body))
 
 
 class SnapshotExists(FileExistsError):

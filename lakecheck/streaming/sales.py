@@ -8,10 +8,10 @@ writes, partitioned by ``InvoiceDateKey``.
 
 Exactly-once output: every micro-batch is written under its own last
 partition value ``load_id = <stream name>-<batch id>`` with dynamic partition
-overwrite.  A micro-batch replayed after a failure (same batch id, same
-processing date) replaces its own files instead of adding its rows again; the
-stream's progress lives in the checkpoint folder, so a restart resumes after
-the last committed batch.
+overwrite.  The processing date is the micro-batch's own, which Spark keeps in
+the checkpoint folder with the batch's offsets: a batch replayed after a
+failure, even days later, stamps the same date and replaces its own files
+instead of adding its rows again.
 """
 
 from __future__ import annotations
@@ -48,12 +48,13 @@ def gold_batch_writer(lake: Lakehouse, table: str, stream_name: str, partition_b
 
 
 def start_sales_stream(spark: SparkSession, bronze_path: str, schema: StructType, lake: Lakehouse,
-                       checkpoint: str, as_of: dt.date, stream_name: str = "sales_to_gold",
+                       checkpoint: str, as_of: dt.date | None = None, stream_name: str = "sales_to_gold",
                        available_now: bool = False, processing_time: str = "2 seconds",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start streaming bronze sales appends into gold ``Sales``.
 
-    ``as_of`` fixes the processing date, so replays stamp the same date.
+    Rows get the date on which their micro-batch started; ``as_of`` fixes
+    another one for backfills and must then stay the same across restarts.
     ``available_now`` processes what is there and stops; otherwise the query
     keeps running on a processing-time trigger.
     """
