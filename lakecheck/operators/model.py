@@ -104,3 +104,31 @@ def latest_per_key(history: DataFrame, keys: Sequence[str], order: Sequence[Colu
     """The latest row of each key by the given ordering (first in ``order`` wins)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return history.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
+
+
+def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, key: str, version: str) -> DataFrame:
+    """Merge deliveries into a current table: the rows of each key's greatest ``version``, equal rows once.
+
+    The order in which deliveries are merged does not matter, and merging one
+    again changes nothing.
+    """
+    rows = deliveries if current is None else current.unionByName(deliveries)
+    newest = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return rows.withColumn("__place", F.rank().over(newest)).where("__place = 1").drop("__place").distinct()
+
+
+def valid_versions(facts: DataFrame, versions: DataFrame, key: str, entity: str, on: str,
+                   keep: Sequence[str]) -> DataFrame:
+    """Add ``valid_version``: the dimension row of the fact's entity that was valid on the date ``on``.
+
+    ``key`` names one version and ``entity`` what it is a version of.  A version
+    is valid from ValidFrom up to, not including, ValidTo; of several the one
+    with the latest start, then the greatest key, counts.  The history of one
+    entity travels as one array, so facts are never multiplied.
+    """
+    history = versions.groupBy(entity).agg(F.sort_array(
+        F.collect_list(F.struct("ValidFrom", key, "ValidTo", *keep)), asc=False).alias("__history"))
+    day = F.col(on).cast("timestamp_ntz")
+    valid = F.filter("__history", lambda v: (v["ValidFrom"] <= day) & (day < v["ValidTo"]))
+    return (facts.join(versions.select(key, entity), key, "left").join(history, entity, "left")
+            .withColumn("valid_version", F.get(valid, F.lit(0))).drop("__history", entity))

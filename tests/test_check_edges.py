@@ -32,3 +32,62 @@ def test_codes_are_inferred_as_text(spark):
     frame = spark.createDataFrame([("12D", "00123", "-7", "1.50"), ("7F", "00456", "0", ".5")], "a string, b string, c string, d string")
     found = [r[2] for r in infer_types(frame).orderBy("position").collect()]
     assert found == ["string", "string", "int", "double"]
+
+
+def test_a_check_failing_on_the_data_leaves_the_others(spark):
+    from lakecheck.operators.validate import validate_catching_errors
+
+    # Made-up text for the test that one check's cast cannot read.
+    df = spark.createDataFrame([("1",), ("x",)], "v string")
+    suite = [C.not_null("v"), C.expression(["v"], "CAST(v AS INT) > 0"), C.in_set("v", ["1"])]
+    rows = validate_catching_errors(df, suite).orderBy("check_no").collect()
+    assert [(r.success, r.unexpected_count, r.error is None) for r in rows] == \
+        [(True, 0, True), (False, None, False), (False, 1, True)]
+
+
+def test_stored_checks_keep_policy_and_compound_key(spark):
+    from lakecheck.operators.suites import load_suite, suite_frame
+
+    suite = [C.expression(["a", "b"], "a > b", "never"), C.unique(["a", "b"])]
+    _, loaded = load_suite(suite_frame(spark, "s", suite), "s")
+    assert loaded[0].ignore_if_missing == "never" and loaded[1].columns == ("a", "b")
+
+
+def test_empty_text_and_its_label_are_counted_apart(spark):
+    from lakecheck.operators.diagnostics import unexpected_value_counts
+
+    df = spark.createDataFrame([("",), ("EMPTY",), ("EMPTY",)], "v string")
+    assert [(r["value"], r["count"]) for r in unexpected_value_counts(df, C.in_set("v", ["a"])).orderBy("rank").collect()] == \
+        [("EMPTY", 2), ("EMPTY", 1)]
+
+
+def test_checkpoint_keeps_run_ids_as_text_and_counts_failures(spark):
+    import datetime as dt
+
+    from lakecheck.operators.checkpoint import Pair, read_history, run_checkpoint, run_verdict
+    from lakecheck.operators.suites import suite_frame
+    from lakecheck.session import new_run_folder
+
+    # Made-up table for the test that fails two of three checks.
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (1, None)], "a int, d date")
+    suites = suite_frame(spark, "s", [C.unique("a"), C.not_null("d"), C.min_between("d", min="2019-01-01")])
+    folder = new_run_folder(spark, "ckpt")
+    row = run_checkpoint(spark, [Pair("t", df, "s")], suites, f"{folder}/h", f"{folder}/m", "001",
+                         dt.datetime(2024, 1, 1)).first()
+    assert (row.run_id, row.checks, row.failed, row.success) == ("001", 3, 2, False)
+    verdict = run_verdict(read_history(spark, f"{folder}/h")).first()
+    assert (verdict.run_id, verdict.success) == ("001", False)
+    assert "2020-01-01" in [r.value_text for r in spark.read.parquet(f"{folder}/m").collect()]
+
+
+def test_loads_do_not_shuffle_the_fact(spark):
+    from lakecheck.operators.layers import delivery
+    from lakecheck.session import new_run_folder
+    from lakecheck.sinks.writers import store_small
+
+    folder = new_run_folder(spark, "plan")
+    spark.range(1000).selectExpr("'r1' AS run_path", "id").write.parquet(f"{folder}/fact")
+    fact = spark.read.parquet(f"{folder}/fact")
+    runs = store_small(fact.select("run_path").distinct(), f"{folder}/runs")
+    plan = delivery(fact, runs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -4,7 +4,7 @@ import json
 
 from lakecheck.functions.columns import format_utc_offset
 from lakecheck.plans import weather_jobs as W
-from lakecheck.operators.weather import split_current, split_forecast
+from lakecheck.operators.weather import classify_payloads, split_current, split_forecast
 
 
 def _rows(spark, root):
@@ -109,3 +109,30 @@ def test_quarantine_report_matches_python(spark, odd):
             continue
         want[(r.run_path, r.feed, reason)] += 1
     assert got == want
+
+
+def test_landed_bodies_come_back_unchanged(spark):
+    from lakecheck.session import new_run_folder
+    from lakecheck.sinks.writers import land_text, read_landed_text
+
+    # Made-up bodies for the test: byte-order mark, record separators, line breaks, blanks and an empty text.
+    bodies = ['﻿{"id": 1}', 'a\x1eb', "x\r\ny\n", "  z ", "", "Zürich 雨"]
+    rows = [("001", "current", i if i else None, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "run string, feed string, city long, body string")
+    path = new_run_folder(spark, "landing") + "/weather"
+    for times in (1, 2):
+        land_text(df, path, "body", "city", ["run", "feed"])
+        landed = read_landed_text(spark, path, "body", "city", ["run", "feed"]).collect()
+        got = [(r.run, r.feed, int(r.city) if r.city else None, r.body) for r in landed]
+        assert sorted(got, key=str) == sorted(rows * times, key=str)
+
+
+def test_only_one_complete_json_value_is_valid(spark):
+    # Made-up bodies for the test: run-together values, trailing text, repeated fields.
+    wanted = {'{"cod": 200, "id": 1}{"cod": 200}': "invalid", "200 abc": "invalid", "1,2": "invalid", "": "invalid",
+              '{"cod": 200, "id": 1}]': "invalid", '{"cod": 200, "id": 1, "id": 2}': "ok", " [1] ": "ok",
+              '{"cod": "404"}': "error", "null": "ok"}
+    df = spark.createDataFrame([("current", b) for b in wanted], "feed string, payload string")
+    rows = {r.payload: r for r in classify_payloads(df).collect()}
+    assert {b: r.status for b, r in rows.items()} == wanted
+    assert rows['{"cod": 200, "id": 1, "id": 2}'].body_city_id == 2
