@@ -212,3 +212,38 @@ def quarantine_report(df: DataFrame) -> DataFrame:
     return (quarantine_reasons(df).where(F.col("reason").isNotNull())
             .groupBy("run_path", "feed", "reason")
             .agg(F.count(F.lit(1)).alias("responses"), F.count_distinct("city_id").alias("stations")))
+
+
+def forecast_accuracy(df: DataFrame, tolerance: int = 5400) -> DataFrame:
+    """Forecast temperatures against those observed within ``tolerance`` seconds, per forecast step.
+
+    Equal responses count once.  Equal steps and equal observations are counted
+    before they meet, and stations join by time slot, so that no station's whole
+    history meets itself.
+    """
+    parsed = with_parsed(df.distinct())
+    v, e = F.col("__v"), F.col("__e")
+    steps = parsed.where("feed = 'forecast'").select(
+        _get(v, "$.city.id", "bigint").alias("station"),
+        F.posexplode(_get(v, "$.list", "array<variant>")).alias("step", "__e"))
+    steps = steps.select("station", "step", _get(e, "$.dt", "bigint").alias("at"),
+                         _get(e, "$.main.temp", "double").alias("forecast")).dropna()
+    steps = steps.groupBy(*steps.columns).agg(F.count(F.lit(1)).alias("n"))
+    seen = parsed.where("feed = 'current'").select(
+        _get(v, "$.id", "bigint").alias("station"), _get(v, "$.dt", "bigint").alias("seen_at"),
+        _get(v, "$.main.temp", "double").alias("seen")).dropna()
+    seen = seen.groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("m"))
+    slot = F.floor(F.col("seen_at") / tolerance)
+    seen = seen.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    steps = steps.withColumn("slot", F.floor(F.col("at") / tolerance))
+    near = (steps["station"] == seen["station"]) & (steps["slot"] == seen["slot"]) & (
+        F.abs(F.col("at") - F.col("seen_at")) <= tolerance)
+    error = F.col("forecast") - F.col("seen")
+    per_step = steps.join(seen, near, "left").groupBy(steps["station"], "step", "at", "forecast", "n").agg(
+        F.coalesce(F.sum("m"), F.lit(0)).alias("pairs"), F.sum(error * F.col("m")).alias("error"),
+        F.sum(F.abs(error) * F.col("m")).alias("abs_error"))
+    pairs = F.sum(F.col("n") * F.col("pairs"))
+    return per_step.groupBy("step").agg(
+        F.sum("n").alias("forecasts"), F.sum(F.when(F.col("pairs") > 0, F.col("n")).otherwise(0)).alias("observed"),
+        pairs.alias("pairs"), F.try_divide(F.sum(F.col("n") * F.col("error")), pairs).alias("bias"),
+        F.try_divide(F.sum(F.col("n") * F.col("abs_error")), pairs).alias("mean_abs_error"))

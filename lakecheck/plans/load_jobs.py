@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.operators import checks as C
 from lakecheck.operators import layers as L
+from lakecheck.operators.release import release, releases
 from lakecheck.plans.tables import STAR_TABLES, table
 from lakecheck.session import new_run_folder
 
@@ -134,3 +136,33 @@ def refresh_model(spark: SparkSession, root: str) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     return log.join(counts, "table_name", "left").select("table_name", "status", "row_count", "refresh_id",
                                                          "refreshed_at")
+
+
+RELEASE_CHECKS = {
+    "quantity": C.between("Quantity", 1, 1000),
+    "sale_key": C.unique("SaleKey"),
+    "unit_price": C.not_null("UnitPrice"),
+}
+
+
+def audited_release(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2024, 1, 31, 4, 0, 0)) -> DataFrame:
+    """Release the repaired sales, then the raw ones; gold keeps the last release that passed."""
+    sales = table(spark, root, "fact_sale")
+    repaired = sales.where("UnitPrice IS NOT NULL AND Quantity BETWEEN 1 AND 1000").dropDuplicates(["SaleKey"])
+    folder = new_run_folder(spark, "releases")
+    for name, candidate in (("repaired", repaired), ("raw", sales)):
+        release(candidate, name, RELEASE_CHECKS, folder, at)
+    return releases(spark, folder)
+
+
+AUDITED_RELEASE_SQL = """
+WITH good AS (SELECT count(DISTINCT SaleKey) AS n FROM fact_sale WHERE UnitPrice IS NOT NULL AND Quantity BETWEEN 1 AND 1000),
+     raw AS (SELECT count(*) AS n, list_filter([
+                 CASE WHEN count_if(NOT (Quantity BETWEEN 1 AND 1000)) > 0 THEN 'quantity' END,
+                 CASE WHEN count(DISTINCT SaleKey) < count(*) THEN 'sale_key' END,
+                 CASE WHEN count(UnitPrice) < count(*) THEN 'unit_price' END], lambda x: x IS NOT NULL) AS failed
+             FROM fact_sale)
+SELECT 1 AS release_no, 'repaired' AS candidate, n AS row_count, CAST([] AS VARCHAR[]) AS failed_checks,
+       true AS success, n AS gold_rows FROM good
+UNION ALL
+SELECT 2, 'raw', raw.n, failed, len(failed) = 0, CASE WHEN len(failed) = 0 THEN raw.n ELSE good.n END FROM raw, good"""

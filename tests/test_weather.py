@@ -136,3 +136,30 @@ def test_only_one_complete_json_value_is_valid(spark):
     rows = {r.payload: r for r in classify_payloads(df).collect()}
     assert {b: r.status for b, r in rows.items()} == wanted
     assert rows['{"cod": 200, "id": 1, "id": 2}'].body_city_id == 2
+
+
+def test_forecast_errors_match_python(spark, odd):
+    steps, seen = [], []
+    for r in set(map(tuple, _rows(spark, odd))):
+        v = _parse(r[4])
+        if not isinstance(v, dict):
+            continue
+        if r[1] == "current":
+            seen.append((v.get("id"), v.get("dt"), (v.get("main") or {}).get("temp")))
+        else:
+            steps += [(i, (v.get("city") or {}).get("id"), s.get("dt"), (s.get("main") or {}).get("temp"))
+                      for i, s in enumerate(v.get("list") or [])]
+    seen = [s for s in seen if None not in s]
+    want = {}
+    for i, station, at, temp in (s for s in steps if None not in s):
+        errors = [temp - t for c, d, t in seen if c == station and abs(d - at) <= 5400]
+        forecasts, observed, all_errors = want.get(i, (0, 0, []))
+        want[i] = (forecasts + 1, observed + bool(errors), all_errors + errors)
+    got = {r.step: r for r in W.forecast_errors(spark, odd).collect()}
+    assert {i: (r.forecasts, r.observed, r.pairs) for i, r in got.items()} == \
+        {i: (f, o, len(e)) for i, (f, o, e) in want.items()}
+    for i, (_, _, errors) in want.items():
+        assert (got[i].bias is None) == (not errors)
+        if errors:
+            assert abs(got[i].bias - sum(errors) / len(errors)) < 1e-9
+            assert abs(got[i].mean_abs_error - sum(map(abs, errors)) / len(errors)) < 1e-9
