@@ -31,7 +31,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Ids name documents: rows that repeat an id stay or go together.  A null id or text has no
+    copies and stays.
+    """
     groups = link_similar_documents(docs, words=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
@@ -50,17 +54,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or drop documents so that each source has its target share of the words.
 
-    The document at which a source's budget ends is kept up to that word.
+    The document at which a source's budget ends is kept up to that word.  Documents without
+    words take no part in a mix and go.  A null id or source is kept; repeated rows are taken alike.
     """
-    mixed = mix_sources(docs, word_count(F.col("text"))).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
-    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
+    row = F.struct("doc_id", F.xxhash64("text")).alias("row")
+    sized = docs.select(row, "source", "text")
+    mixed = mix_sources(sized, word_count(F.col("text")), id_column="row").where("taken > 0")
+    mixed = mixed.select("row", "size", "taken").dropDuplicates(["row"])
+    joined = docs.select(row, F.struct(*docs.columns).alias("doc")).join(mixed, "row")
+    text = F.col("doc.text")
+    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
     part = F.col("taken") % F.col("size")
     copies = F.concat(
-        F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int")),
+        F.array_repeat(text, F.floor(F.col("taken") / F.col("size")).cast("int")),
         F.when(part > 0, F.array(F.array_join(F.slice(words, F.lit(1), part.cast("int")), " "))).otherwise(F.array().cast("array<string>")),
     )
-    joined = docs.join(mixed, "doc_id").withColumn("copy", F.explode(copies))
-    return joined.select(*(F.col("copy").alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    joined = joined.select("doc", F.explode(copies).alias("copy"))
+    return joined.select(*((F.col("copy") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
