@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.llm.arrow_text import byte_slices, mixed, span_hashes, string_bytes, word_hashes, word_spans
 from lakecheck.llm.components import connected_components
-from lakecheck.llm.tables import stored
+from lakecheck.llm.tables import bound_batches, stored
 
 SLOTS = 1 << 16
 FILTER_SLOTS = 1 << 18
@@ -111,6 +111,7 @@ def link_similar_documents(
     stays null in ``component_id`` and its row links with nothing.  Repeated rows have
     the same component, an empty table gives no rows, and other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ranks = slot_ranks(rows, words)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.llm.arrow_text import byte_slices, string_bytes
+from lakecheck.llm.tables import bound_batches
 
 BUCKET_BITS = 15
 PASSAGE = 24
@@ -74,6 +75,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
             used = np.flatnonzero(found)
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(used), "bucket": used.astype(np.int32), "n": found[used]})
 
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     totals = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = totals.toArrow()

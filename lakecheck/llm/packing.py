@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecheck.llm.arrow_text import byte_slices, string_bytes
+from lakecheck.llm.tables import bound_batches
 from lakecheck.llm.tokenizer import load_encoder, sentence_marks
 
 SPLIT_DOCUMENT, SPLIT_SENTENCE = 1.0, 4.0
@@ -160,6 +161,7 @@ def pack_documents(
     can be short.  A null or empty text is its separator alone, repeated rows are packed
     each, a null id is kept, an empty table gives no rows and other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     kind = documents.schema[id_column].dataType
     fields = [("document", kind), ("start", T.LongType()), ("length", T.LongType()), ("doc_tokens", T.LongType()),
               ("sequence_id", T.LongType()), ("offset", T.LongType()), ("token_ids", T.BinaryType())]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecheck.llm.arrow_text import byte_slices, span_hashes, string_bytes, word_hashes, word_spans
+from lakecheck.llm.tables import bound_batches
 
 #: Perfect difference sets by period: every residue is a difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
@@ -100,6 +101,7 @@ def remove_repeated_passages(
     shorter than the window are left alone, an empty table gives no rows, and columns not
     in ``keep`` are ignored.
     """
+    bound_batches(documents.sparkSession)
     total = documents.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
     # Each chunk sends something to each bucket, so chunks grow with the root of the input, up to 256 MB.
     chunk_bytes = max(chunk_bytes, min(256 << 20, 256 * math.isqrt(total)))

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakecheck.session import new_run_folder
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Send texts to Python in batches of at most ``size`` bytes, unless the session sets its own limit.
+
+    Each task holds a batch several times over, outside Spark's own memory.  The setting
+    stays in the session, because a plan takes it up when its result is read.
+    """
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, size)
+
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame as Parquet into a new shared folder and read it back.
