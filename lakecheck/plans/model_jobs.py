@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakecheck.operators import checks as C
 from lakecheck.operators.history import append_history, read_run, tag_results
@@ -14,6 +15,8 @@ from lakecheck.operators.model import Dimension, orders_by_month, orders_by_prod
 from lakecheck.operators.validate import validate
 from lakecheck.plans.tables import table
 from lakecheck.session import workspace
+from lakecheck.sources.files import scan_json_documents
+from lakecheck.sources.payloads import unnest_result_rows
 
 AGGREGATE_RESULT = ["check_no", "check_type", "column_name", "success", "element_count",
                     "missing_count", "unexpected_count", "unexpected_percent"]
@@ -142,3 +145,31 @@ SELECT 3, 'between', '[# Orders]', count_if(n IS NOT NULL AND NOT n BETWEEN 0 AN
        count(*), count_if(n IS NULL), count_if(n IS NOT NULL AND NOT n BETWEEN 0 AND 2500000),
        CASE WHEN count(n) > 0 THEN 100.0 * count_if(n IS NOT NULL AND NOT n BETWEEN 0 AND 2500000) / count(n) END
 FROM agg"""
+
+
+ORDER_REPLY = (
+    "results array<struct<tables: array<struct<rows: array<struct<"
+    "`Date[Year]`: int, `Date[MonthNameShort]`: string, `[# Orders]`: bigint>>>>>>")
+
+
+def validate_order_replies(spark: SparkSession, replies: str) -> DataFrame:
+    """Number and validate the rows of stored BI replies to the query for orders by month.
+
+    ``replies`` is a folder of JSON documents.  Rows are numbered over all documents by
+    year, then by month name as text; ``valid`` says whether the order count is present
+    and within 0 to 2,500,000.  A field that a row lacks is NULL.  The results of both
+    checks are kept in the history with a run id.
+    """
+    documents = scan_json_documents(spark, replies, StructType.fromDDL(ORDER_REPLY))
+    rows = unnest_result_rows(documents.select(F.struct("results").alias("parsed")))
+    suite = [C.not_null(ORDERS_MEASURE), C.between(ORDERS_MEASURE, *ORDER_COUNT_RANGE)]
+    _keep_with_run_id(spark, validate(rows, suite), "order_replies", "orders_by_month")
+    rows = rows.toDF("year", "month", "orders")
+    # Only the rows of one year are sorted together; each year starts where the earlier ones end.
+    before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = rows.groupBy("year").agg(F.count("*").alias("n"))
+    years = years.select(F.col("year").alias("of_year"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("year").orderBy("month", "orders")))
+    return numbered.join(years, F.col("year").eqNullSafe(F.col("of_year"))).select(
+        (F.col("start") + F.col("place")).cast("int").alias("position"), "year", "month", "orders",
+        F.coalesce(F.col("orders").between(*ORDER_COUNT_RANGE), F.lit(False)).alias("valid"))
