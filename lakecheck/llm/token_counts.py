@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakecheck.llm.arrow_text import byte_slices, string_bytes
-from lakecheck.llm.tokenizer import load_encoder, splits_at_spaces
-
-_WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-
-
-def safe_pieces(text: str, limit: int) -> list[str]:
-    """Cut a long text before single spaces between words, each piece at least ``limit`` characters.
-
-    A byte-level splitter starts a new unit at such a space whatever surrounds it, so
-    the pieces' tokens are exactly the text's.  A text without such a gap stays whole.
-    """
-    pieces, start = [], 0
-    while len(text) - start > limit and (gap := _WORD_GAP.search(text, start + limit)):
-        pieces.append(text[start : gap.start()])
-        start = gap.start()
-    return [*pieces, text[start:]]
+from lakecheck.llm.tokenizer import load_encoder, safe_pieces, splits_at_spaces
 
 
 def count_tokens(text: Column, tokenizer_file: str, batch_bytes: int = 1 << 20, piece_chars: int = 1 << 16) -> Column:

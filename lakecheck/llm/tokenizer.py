@@ -4,19 +4,22 @@
 sentencepiece does: no begin, end or added special tokens, special strings inside a
 text treated as the library's default, no truncation.  A plain byte-level BPE file
 (GPT-2 splitting, no normalizer) is run by tiktoken on the file's own vocabulary,
-which gives the same ids several times faster.
+which gives the same ids several times faster.  Its splitter gives up on about a million
+white-space characters in a row; the tokenizers library encodes the part that has them.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+_WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,6 +49,30 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     return all(model["vocab"].get(a + b) == 256 + i for i, (a, b) in enumerate(merges))
 
 
+def safe_pieces(text: str, limit: int) -> list[str]:
+    """Cut a long text before single spaces between words, each piece at least ``limit`` characters.
+
+    A byte-level splitter starts a new unit at such a space whatever surrounds it, so
+    the pieces' tokens are exactly the text's.  A text without such a gap stays whole.
+    """
+    pieces, start = [], 0
+    while len(text) - start > limit and (gap := _WORD_GAP.search(text, start + limit)):
+        pieces.append(text[start : gap.start()])
+        start = gap.start()
+    return [*pieces, text[start:]]
+
+
+@lru_cache(maxsize=4)
+def _library_encoder(path: str) -> Callable[[str], np.ndarray]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 @lru_cache(maxsize=4)
 def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     """Return a function from a text to its token ids (an unsigned 32-bit array)."""
@@ -62,14 +89,16 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
         byte, special = byte_of_character(), {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: fast.encode_to_numpy(text, allowed_special="all")
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
-    return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+        def encode(text: str) -> np.ndarray:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                pieces = safe_pieces(text, 1 << 16)
+                return np.concatenate([encode(p) for p in pieces]) if len(pieces) > 1 else _library_encoder(path)(text)
+
+        return encode
+    return _library_encoder(path)
 
 
 @lru_cache(maxsize=4)

@@ -262,6 +262,19 @@ def test_token_counts_match_the_library(spark, tokenizer):
     assert "".join(safe_pieces("ab cd  ef gh", 2)) == "ab cd  ef gh"
 
 
+def test_long_runs_of_white_space_are_encoded(spark, tokenizer):
+    from tokenizers import Tokenizer
+
+    library, run = Tokenizer.from_file(tokenizer), " " * 1_100_000
+    texts = ["x" + run + "y", "one two, " * 20_000 + run + "\n<|endoftext|> three" + " four" * 20_000]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [packing.load_encoder(tokenizer)(t).tolist() for t in texts] == expected
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n for r in frame.select(count_tokens(F.col("text"), tokenizer).alias("n")).collect()] == [len(e) for e in expected]
+    assert {r.doc_id: r.doc_tokens for r in pack_documents(frame, tokenizer).select("doc_id", "doc_tokens").distinct().collect()} == {
+        i: len(e) + 1 for i, e in enumerate(expected)}
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randint(0, 50), rng.choice(["a", "a", "a", "b", "c", None]), 1) for i in range(600)]
