@@ -33,12 +33,16 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
 
-    Ids name documents: rows that repeat an id stay or go together.  A null id or text has no
-    copies and stays.
+    Rows are numbered and linked by number, so copies that repeat an id or have none go too; a null
+    id comes after all others.  A null text or one without words has no copies and stays.
     """
-    groups = link_similar_documents(docs, words=5, percent=80)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = stored(numbered, "numbered-documents")
+    rows = numbered.select("row", "doc.doc_id", "doc.text")
+    groups = link_similar_documents(rows, words=5, percent=80, id_column="row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = stored(groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("row"), "kept-rows")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

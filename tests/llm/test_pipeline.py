@@ -38,7 +38,14 @@ def test_documents_without_letters_go(spark, odd_rows):
 
 
 def test_one_of_similar_documents_stays(spark, odd_rows):
-    assert ids(pipeline.keep_one_of_similar(spark, odd_rows, "")) == [1, 3, 3, 5, 6, 7, 8, 9, 10, 11, None]
+    assert ids(pipeline.keep_one_of_similar(spark, odd_rows, "")) == [1, 3, 5, 6, 7, 8, 9, 10, 11, None]
+
+
+def test_copies_go_whatever_their_ids(spark):
+    first, second = words(20, 60), words(21, 60)
+    rows = table(spark, [(7, first, "a"), (None, first, "a"), (4, first, "a"), (4, first, "a"), (None, second, "b"), (None, second, "b")])
+    kept = pipeline.keep_one_of_similar(spark, rows, "").select("doc_id", "text").collect()
+    assert {tuple(r) for r in kept} == {(4, first), (None, second)} and len(kept) == 2
 
 
 def test_later_passage_is_cut(spark, odd_rows):
