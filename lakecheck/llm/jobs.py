@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.functions.literal import literal_rows
+from lakecheck.llm.centroid_clusters import cluster_vectors
 from lakecheck.llm.jaccard_join import link_similar_documents
 from lakecheck.llm.language_id import detect_language, learn_languages
+from lakecheck.llm.license_scan import find_notices
 from lakecheck.llm.mixing import mix_sources, word_count
 from lakecheck.llm.packing import pack_documents
 from lakecheck.llm.range_join import link_similar_vectors
@@ -28,6 +31,21 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+#: Phrases that name a license by themselves.
+LICENSE_PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
+
+#: Notices as licenses recommend them or authors commonly write them.
+LICENSE_NOTICES = [
+    ("apache", "licensed under the apache license version 2 0"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "released under the mit license"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -113,3 +131,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of the same label with a cosine of at least 0.98."""
     return link_similar_vectors(_table(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort all embeddings of 64 components into 16 clusters."""
+    return cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3, size=64)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every document by the license phrases and notices in its text; with the places of the phrases."""
+    phrases = [phrase for _, phrase in LICENSE_PHRASES]
+    notices = literal_rows(spark, LICENSE_PHRASES + LICENSE_NOTICES, "label string, phrase string")
+    found = find_notices(_table(spark, folder, "documents"), notices)
+    base = F.filter("found", lambda f: f["phrase"].isin(phrases))
+    starts = F.transform("base", lambda f: f["first_word"].cast("long"))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda f: f["label"]))), ",")
+
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("base").alias("base_labels"), labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["share"])), F.lit(0.0)).alias("score"), "found")
