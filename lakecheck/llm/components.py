@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.llm.tables import stored
+from lakecheck.llm.tables import remove, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -37,4 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before, links = state, stored(_small_star(_large_star(links)), "links")
+        before, last = state, links
+        links = stored(_small_star(_large_star(last)), "links")
+        remove(last)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.llm.arrow_text import byte_slices, mixed, span_hashes, string_bytes, word_hashes, word_spans
 from lakecheck.llm.components import connected_components
-from lakecheck.llm.tables import bound_batches, stored
+from lakecheck.llm.tables import bound_batches, remove, stored
 
 SLOTS = 1 << 16
 FILTER_SLOTS = 1 << 18
@@ -163,8 +163,8 @@ def link_similar_documents(
         (F.col("group") > F.col("center.group")) & _may_link(lambda c: F.col(c), lambda c: F.col(f"center.{c}"), percent))
     outside = meets.select(F.col("center.group").alias("a"), *same_group).distinct().join(members, same_group).select("a", F.col("rep").alias("b"))
     inside = members.join(groups.select(*same_group, "group"), same_group).where("rep > `group`").select(F.col("group").alias("a"), F.col("rep").alias("b"))
-    links = stored(_verified(rows, described, outside.unionByName(inside), words, percent, ranks), "links")
-    classes = connected_components(links)
+    links = _verified(rows, described, outside.unionByName(inside), words, percent, ranks)
+    classes = stored(connected_components(links), "first-classes")
 
     # Second pass: sets that share a prefix shingle but are in different classes so far.
     labelled = stored(members.join(classes, F.col("rep") == F.col("node"), "left").select(
@@ -184,14 +184,17 @@ def link_similar_documents(
         place = [f"{c}_{side}" for c in (*same_group, "class")]
         pairs = pairs.join(labelled.select(*(F.col(c.removesuffix(f"_{side}")).alias(c) for c in place), F.col("rep").alias(side)), place)
     more = _verified(rows, described, pairs.select("a", "b"), words, percent, ranks)
+    remove(entries, labelled, classes)
     classes = connected_components(links.unionByName(more))
 
     named = sets.select(*same_set, "rep").join(classes, F.col("rep") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "rep").alias("component"))
     result = described.select("id", *same_set).join(named, same_set, "left")
-    return result.select(
+    result = stored(result.select(
         F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")), "similar")
+    remove(described, sets, groups, links, more)
+    return result
 
 
 def _may_link(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
@@ -212,7 +215,7 @@ def _may_link(a: Callable[[str], Column], b: Callable[[str], Column], percent: i
 def _verified(
     rows: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int, ranks: np.ndarray
 ) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose full shingle sets link."""
+    """A table of those pairs (``a``, ``b``) whose full shingle sets link."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,4 +250,6 @@ def _verified(
     texts = stored(near.join(ids, "id").select("id", "text").dropDuplicates(["id"]), "texts")
     both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    links = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "links")
+    remove(pairs, texts)
+    return links

@@ -26,6 +26,7 @@ LETTERS = r"A-Za-zÀ-ÿ"
 #: Letters are counted in this many columns, by code point; the word's length is one more.
 COLUMNS = 64
 MOST = 30_000
+LEAF_WORDS = 128
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
@@ -37,6 +38,11 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.minimum(np.column_stack([counts, lengths]), MOST).astype(np.int16)
 
 
+def odd_counts(counts: np.ndarray) -> np.ndarray:
+    """One bit for each letter, set where its count is odd; one edit changes two bits at most."""
+    return np.packbits((counts[:, :-1] & 1).astype(np.uint8), axis=1).view(np.uint64).ravel()
+
+
 class Box:
     """A node of a k-d tree: the bounds of its points, and either two halves or the points' rows."""
 
@@ -78,6 +84,15 @@ class Box:
             yield self, asking
 
 
+def half_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of each word's two halves, for pairs in which it is as long as the other and in which it is one letter shorter.
+
+    One edit leaves one half of the longer word as it is, at the same end of the other word.
+    """
+    halves = [(hash(w[: n // 2]), hash(w[len(w) - n + n // 2 :])) for w in words for n in (len(w), len(w) + 1)]
+    return np.array(halves, np.int64).reshape(-1, 2, 2)
+
+
 def one_edit_apart(word: str, other: str) -> bool:
     """Whether replacing or deleting one letter of ``word`` gives ``other``, which is no longer than it."""
     at = next((i for i, (a, b) in enumerate(zip(word, other)) if a != b), len(other))
@@ -86,19 +101,22 @@ def one_edit_apart(word: str, other: str) -> bool:
 
 def _near_words(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
     """Both directions of every near pair of which the cell holds the shorter word, or the other of equal length."""
-    words, totals = cell["word"].to_pylist(), cell["n"].to_pylist()
-    counts = letter_counts(words)
-    own = np.flatnonzero(cell["own"].to_numpy())
+    words = cell["word"].to_pylist()
+    counts, lengths = letter_counts(words), np.array([len(w) for w in words])
+    odd, halves, own = odd_counts(counts), half_hashes(words), np.flatnonzero(cell["own"].to_numpy())
     pairs = []
-    for box, asking in Box(counts, own, 32).search(counts, np.arange(len(words))) if len(own) else ():
-        step = max(1, (1 << 22) // (len(box.rows) * COLUMNS))
+    for box, asking in Box(counts, own, LEAF_WORDS).search(counts, np.arange(len(words))) if len(own) else ():
+        step = max(1, (1 << 22) // len(box.rows))
         for first in range(0, len(asking), step):
             some = asking[first : first + step]
-            longer = counts[some, -1][:, None] - counts[box.rows, -1]
-            apart = np.abs(counts[some][:, None, :-1] - counts[box.rows][None, :, :-1]).sum(2)
-            a, b = np.nonzero((longer >= 0) & (longer <= 1) & (apart <= 2 - longer))
-            for x, y in zip(some[a].tolist(), box.rows[b].tolist()):
-                if 0 <= len(words[x]) - len(words[y]) <= 1 and one_edit_apart(words[x], words[y]):
+            a, b = np.nonzero(np.bitwise_count(odd[some][:, None] ^ odd[box.rows]) <= 2)
+            a, b = some[a], box.rows[b]
+            longer = lengths[a] - lengths[b]
+            fits = (longer >= 0) & (longer <= 1)
+            a, b, longer = a[fits], b[fits], longer[fits]
+            close = (halves[a, 0] == halves[b, longer]).any(1)
+            for x, y in zip(a[close].tolist(), b[close].tolist()):
+                if one_edit_apart(words[x], words[y]):
                     pairs.append((x, y))
                     if len(words[x]) > len(words[y]):
                         pairs.append((y, x))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecheck.session import new_run_folder
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
@@ -23,8 +28,25 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame as Parquet into a new shared folder and read it back.
 
     Later steps then start from files that survive the loss of an executor instead of
-    repeating the work before them.
+    repeating the work before them.  The shuffle files of that work are freed at once.
     """
     spark, path = frame.sparkSession, new_run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def remove(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned and nothing reads any more; other DataFrames are left alone."""
+    for table in tables:
+        folder = _folders.pop(table, None)
+        if folder:
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
