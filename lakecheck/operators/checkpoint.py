@@ -51,6 +51,8 @@ def run_checkpoint(spark: SparkSession, pairs: Sequence[Pair], suites: DataFrame
                    parameters: dict | None = None) -> DataFrame:
     """Validate every pair, store tagged results and metrics, return a verdict per pair.
 
+    The verdict of the whole run is stored beside the history; see :func:`read_run_verdict`.
+
     ``run_name_template`` is a ``strftime`` pattern of the run time that may
     name ``{run_id}``; ``parameters`` fill bounds stored as
     ``{"$PARAMETER": name}``.
@@ -86,9 +88,21 @@ def _run_once(spark, pairs, suites, history_path, metrics_path, run_id, run_time
         F.col("observed_text").alias("value_text"), "run_id", "run_time")
     (metrics.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(metrics_path))
+    (run_verdict(stored).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(_verdict_path(history_path)))
     return verdicts(stored)
 
 
+def _verdict_path(history_path: str) -> str:
+    return f"{history_path.rstrip('/')}_verdicts"
+
+
+def read_run_verdict(spark: SparkSession, history_path: str, run_id: str) -> bool:
+    """Whether all checks of a finished run passed; a pipeline can stop on it."""
+    stored = spark.read.schema("checks long, failed long, success boolean, run_id string").parquet(_verdict_path(history_path))
+    return stored.where(F.col("run_id") == run_id).first()["success"]
+
+
 def read_history(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
     """The stored history, or one day's part of it without listing the others; run ids stay text."""
     reader = spark.read.schema(HISTORY_SCHEMA + ", run_date date").option("basePath", path)

@@ -210,9 +210,14 @@ def from_stored(check_no: int, check_type: str, column_name: str | None,
         kw = json.loads(kwargs_text) if kwargs_text else {}
         if not isinstance(kw, dict):
             raise ValueError("kwargs is not a JSON object")
-    except ValueError as exc:
+        return _stored_check(check_no, check_type, column_name, kw, kwargs_text, meta)
+    except (TypeError, ValueError) as exc:
         return Check(check_type, column=column_name, check_no=check_no, kwargs_text=kwargs_text,
                      meta=meta, name=f"unreadable kwargs: {exc}")
+
+
+def _stored_check(check_no: int, check_type: str, column_name: str | None, kw: dict[str, Any],
+                  kwargs_text: str | None, meta: str | None) -> Check:
     policy = kw.get("ignore_if_missing") or "all"
     return Check(
         check_type,
@@ -302,6 +307,8 @@ def _bound_literal(value, dtype: T.DataType) -> Column:
         # Through ISO text, so the wall-clock value does not depend on any time zone.
         text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
         return F.lit(text).cast(dtype)
+    if isinstance(value, str) and isinstance(dtype, T.NumericType):
+        float(value)  # text that is no number raises here, before any data is read
     if isinstance(value, (int, float)) and isinstance(dtype, (T.IntegralType, T.DecimalType)):
         return F.lit(value)  # compared in the wider of both types, so fractions and large bounds hold
     return F.lit(value).cast(dtype)
@@ -424,6 +431,13 @@ def analyse(df: DataFrame, check: Check) -> None:
             raise CheckDefinitionError(f"{t} needs at least one bound")
     if t == "regex" and not check.pattern:
         raise CheckDefinitionError("regex check without a pattern")
+    if t == "regex":
+        try:
+            df.sparkSession._jvm.java.util.regex.Pattern.compile(check.pattern)
+        except Exception as exc:  # whatever the pattern is, it belongs to this check alone
+            raise CheckDefinitionError(f"invalid pattern {check.pattern!r}") from exc
+    if check.mostly is not None:
+        float(check.mostly)
     exprs: list[Column] = [scope_of(check)]
     if t == "unique":
         for name in unique_key(check):

@@ -19,7 +19,7 @@ The result is lazy, one row per check (:data:`RESULT_SCHEMA`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import (
     AnalysisException,
@@ -31,7 +31,7 @@ from pyspark.errors import (
     PythonException,
     SparkRuntimeException,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,6 +276,39 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return result.coalesce(1).sortWithinPartitions("check_no")
 
 
+def observe_checks(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Measure row checks while something else reads ``df``.
+
+    Returns the frame to read or write in place of ``df``, and a function that gives the
+    results, as :func:`validate` does, once one action on that frame has ended.
+    """
+    sound, broken, metrics = [], [], [F.count(F.lit(1)).alias("rows")]
+    for c in number_checks(checks):
+        try:
+            if not c.is_row_check or c.check_type == "unique":
+                raise ValueError(f"{c.check_type} cannot be measured while rows are read")
+            analyse(df, c)
+        except Exception as exc:  # as in validate, a broken check becomes a result row
+            broken.append(_error_struct(c, f"{type(exc).__name__}: {exc}"))
+            continue
+        p = row_predicates(df, c)
+        flags = {"n": p.scope, "m": p.scope & p.missing, "u": p.unexpected}
+        metrics += [F.count_if(flag).alias(f"{k}{c.check_no}") for k, flag in flags.items()]
+        sound.append(c)
+    observation = Observation()
+
+    def results() -> DataFrame:
+        counts = observation.get
+        structs = list(broken)
+        for c in sound:
+            n, m, u = (F.lit(counts[f"{k}{c.check_no}"]) for k in "nmu")
+            success, percent = row_outcome(c, n, m, u)
+            structs.append(_result_struct(c, success, n, m, u, percent))
+        return _literal_frame(df, structs) if structs else literal_rows(df.sparkSession, [], RESULT_SCHEMA)
+
+    return df.observe(observation, *metrics), results
+
+
 def evaluate(df: DataFrame, checks: Sequence[Check]) -> list[tuple]:
     """Run a suite now and return its result rows, surviving checks that fail on the data.
 

@@ -7,12 +7,14 @@ given tables as bronze deliveries, and returns what it reads back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.operators import checks as C
 from lakecheck.operators import layers as L
+from lakecheck.operators.checked_load import load_with_checks
 from lakecheck.operators.release import release, releases
 from lakecheck.plans.tables import STAR_TABLES, table
 from lakecheck.session import new_run_folder
@@ -166,3 +168,36 @@ SELECT 1 AS release_no, 'repaired' AS candidate, n AS row_count, CAST([] AS VARC
        true AS success, n AS gold_rows FROM good
 UNION ALL
 SELECT 2, 'raw', raw.n, failed, len(failed) = 0, CASE WHEN len(failed) = 0 THEN raw.n ELSE good.n END FROM raw, good"""
+
+
+def _named(check: C.Check, name: str) -> C.Check:
+    return replace(check, name=name, mostly=0.95)
+
+
+#: Checks of the star schema's bronze tables; each may fail on 5% of the rows.
+STAR_CHECKS = {
+    "fact_sale": [_named(C.between("Quantity", 1, 1000), "quantity"), _named(C.not_null("UnitPrice"), "unit_price")],
+    "dim_customer": [_named(C.not_null("PostalCode"), "postal_code")],
+    "dim_stock_item": [_named(C.not_null("Barcode"), "barcode")],
+    "dim_city": [_named(C.not_null("LatestRecordedPopulation"), "population")],
+    "dim_date": [_named(C.expression(["FiscalYear", "Year", "MonthNumber"], "FiscalYear = Year + IF(MonthNumber <= 6, 0, 1)"), "fiscal_year")],
+}
+
+
+def checked_star_load(spark: SparkSession, root: str, run_id: str = "star-load",
+                      run_time: dt.datetime = dt.datetime(2024, 1, 31, 3, 0, 0)) -> DataFrame:
+    """Replace the silver star with bronze, its checks measured in the same pass; one row per check."""
+    folder = new_run_folder(spark, "checked-load")
+    results = load_with_checks(spark, bronze_star(spark, root), L.Lakehouse(folder), STAR_CHECKS, f"{folder}/history", run_id, run_time)
+    return results.select(F.col("asset").alias("table_name"), "check_name", F.col("element_count").alias("row_count"), "unexpected_count", "success")
+
+
+CHECKED_STAR_LOAD_SQL = """
+WITH c AS (
+  SELECT 'fact_sale' AS table_name, 'quantity' AS check_name, count(*) AS n, count_if(NOT (Quantity BETWEEN 1 AND 1000)) AS u FROM fact_sale
+  UNION ALL SELECT 'fact_sale', 'unit_price', count(*), count_if(UnitPrice IS NULL) FROM fact_sale
+  UNION ALL SELECT 'dim_customer', 'postal_code', count(*), count_if(PostalCode IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_stock_item', 'barcode', count(*), count_if(Barcode IS NULL) FROM dim_stock_item
+  UNION ALL SELECT 'dim_city', 'population', count(*), count_if(LatestRecordedPopulation IS NULL) FROM dim_city
+  UNION ALL SELECT 'dim_date', 'fiscal_year', count(*), count_if(FiscalYear != Year + CASE WHEN MonthNumber <= 6 THEN 0 ELSE 1 END) FROM dim_date)
+SELECT table_name, check_name, n AS row_count, CAST(u AS BIGINT) AS unexpected_count, n = 0 OR (n - u) / n >= 0.95 AS success FROM c"""

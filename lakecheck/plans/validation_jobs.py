@@ -146,7 +146,7 @@ FROM d JOIN top USING (suite_name, version) GROUP BY 1, 2"""
 def stored_sale_suite(spark: SparkSession, root: str, suite_name: str = "sale_gold") -> DataFrame:
     """fact_sale against the latest stored version of a suite; broken checks reported, not fatal."""
     _, checks = load_suite(table(spark, root, "check_suites"), suite_name)
-    results = validate(table(spark, root, "fact_sale"), checks)
+    results = validate_catching_errors(table(spark, root, "fact_sale"), checks)
     table_check = F.col("check_type").isin(TABLE_CHECK_TYPES)
     return results.select(
         "check_no", "check_type", "column_name", "success",
@@ -159,7 +159,7 @@ def people_suite_without_failures(spark: SparkSession, root: str) -> DataFrame:
     """Store people_manual as 'people_manual_kept' without the checks failing on people; read it back."""
     suites = table(spark, root, "check_suites")
     version, checks = load_suite(suites, "people_manual")
-    results = {r["check_no"]: r["success"] for r in validate(table(spark, root, "people"), checks).collect()}
+    results = {r["check_no"]: r["success"] for r in validate_catching_errors(table(spark, root, "people"), checks).collect()}
     kept = [c for c in checks if results.get(c.check_no)]
     path = new_run_folder(spark, "suites") + "/check_suites"
     store_suite(suite_frame(spark, "people_manual_kept", kept, version=version), path)

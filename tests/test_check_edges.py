@@ -1,5 +1,7 @@
 """Checks on inputs at the edge of their rules."""
 
+import datetime as dt
+
 import pytest
 
 from lakecheck.functions.infer import infer_types
@@ -91,3 +93,28 @@ def test_loads_do_not_shuffle_the_fact(spark):
     runs = store_small(fact.select("run_path").distinct(), f"{folder}/runs")
     plan = delivery(fact, runs)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_broken_definitions_leave_the_other_checks_alone(spark):
+    from lakecheck.operators.validate import validate_catching_errors
+
+    frame = spark.createDataFrame([(1, "a"), (2, None)], "n int, t string")
+    stored = [("regex", "t", '{"pattern": "("}'), ("not_null", "n", '{"mostly": "most"}'), ("between", "n", '{"min": "abc"}'),
+              ("in_set", "n", '{"values": 5}'), ("expression", "n", '{"expression": "1 / (n - n) > 0"}'), ("not_null", "n", "{}")]
+    suite = [C.from_stored(i, *row) for i, row in enumerate(stored, start=1)]
+    results = {r.check_no: (r.success, r.error is None) for r in validate_catching_errors(frame, suite).collect()}
+    assert results == {**{i: (False, False) for i in range(1, 6)}, 6: (True, True)}
+
+
+def test_a_run_has_one_verdict(spark):
+    from lakecheck.operators.checkpoint import Pair, read_run_verdict, run_checkpoint
+    from lakecheck.operators.suites import suite_frame
+    from lakecheck.session import new_run_folder
+
+    folder = new_run_folder(spark, "verdict-test")
+    suites = suite_frame(spark, "good", [C.not_null("id")]).unionByName(suite_frame(spark, "bad", [C.between("id", 5, 6)]))
+    rows = spark.range(3)
+    for run_id, names in (("r1", ["good"]), ("r2", ["good", "bad"])):
+        pairs = [Pair(name, rows, name) for name in names]
+        run_checkpoint(spark, pairs, suites, f"{folder}/history", f"{folder}/metrics", run_id, dt.datetime(2024, 1, 1))
+    assert [read_run_verdict(spark, f"{folder}/history", r) for r in ("r1", "r2")] == [True, False]

@@ -18,6 +18,7 @@ ORACLES = [
     (L.full_load_of_latest_run, L.FULL_LOAD_OF_LATEST_RUN_SQL),
     (L.nightly_snapshot, L.NIGHTLY_SNAPSHOT_SQL),
     (L.audited_release, L.AUDITED_RELEASE_SQL),
+    (L.checked_star_load, L.CHECKED_STAR_LOAD_SQL),
     (W.land_raw_weather, W.LAND_RAW_WEATHER_SQL),
     (P.people_shape, P.PEOPLE_SHAPE_SQL),
     (P.people_nulls, P.PEOPLE_NULLS_SQL),
