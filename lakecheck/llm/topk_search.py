@@ -89,14 +89,15 @@ def exact_top_k(
 
     Vectors that are null, empty or hold null or non-finite components take no part, nor
     do rows with a null id.  Shorter vectors count as ending in zeros.  Repeated rows
-    are candidates of their own; empty tables give no rows; other columns are ignored.
+    are candidates of their own; a query id that occurs several times is one query, with the
+    smallest of its vectors.  Empty tables give no rows; other columns are ignored.
     """
 
     def clean(frame: DataFrame) -> DataFrame:
         rows = frame.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
         return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
 
-    data, asked = clean(vectors), clean(queries)
+    data, asked = clean(vectors), clean(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     size = max(dimension(data, "vector"), dimension(asked, "vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     length = data.agg(F.max(square)).first()[0] or 0.0
