@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions.names import normalize_column_names
 from lakecheck.operators import profile as P
+from lakecheck.operators.key_search import smallest_keys
 from lakecheck.operators.quantiles import approx_quantiles
 from lakecheck.operators.schema_checks import table_shape
 from lakecheck.operators.suites import store_suite
+from lakecheck.operators.summaries import running_profile, store_summaries
+from lakecheck.operators.text_formats import learn_formats
 from lakecheck.plans.tables import table
 from lakecheck.session import new_run_folder
 
@@ -188,3 +193,32 @@ def sale_profile_drift(spark: SparkSession, root: str) -> DataFrame:
     sales = table(spark, root, "fact_sale")
     return P.profile_drift(sales.where(F.col("run_path") < DRIFT_SPLIT_RUN),
                            sales.where(F.col("run_path") >= DRIFT_SPLIT_RUN))
+
+
+SUMMARISED = ["Quantity", "Profit", "TotalIncludingTax"]
+
+
+def sales_profile_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise each month's sales deliveries, then profile the table month after month from the summaries."""
+    path = new_run_folder(spark, "summaries")
+    store_summaries(table(spark, root, "fact_sale"), F.substring("run_path", 1, 7), SUMMARISED, path)
+    return running_profile(spark, path).withColumnRenamed("period", "month")
+
+
+def _per_table(spark: SparkSession, root: str, names: list[str], report) -> DataFrame:
+    """The rows of a report on each table, led by the table's name."""
+    reports = [report(table(spark, root, name)).select(F.lit(name).alias("table_name"), "*") for name in names]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def text_formats(spark: SparkSession, root: str) -> DataFrame:
+    """The formats of every text column of people, orders and products, with the pattern of the usual ones."""
+    return _per_table(spark, root, ["people", "order_documents", "product_master"], learn_formats)
+
+
+KEYED_TABLES = ["fact_sale", "order_documents", "people", "dim_customer", "product_master", "taxi_trips"]
+
+
+def proposed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest keys of six tables, as proposals for their suites."""
+    return _per_table(spark, root, KEYED_TABLES, smallest_keys)
