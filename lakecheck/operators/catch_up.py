@@ -16,17 +16,25 @@ from lakecheck.sinks.writers import write_append
 from lakecheck.sources.files import scan_run
 
 
+FILE_LISTING = f"path string, modificationTime timestamp, length bigint, content binary, {RUN_COLUMN} string"
+
+
+def run_folders(spark: SparkSession, bronze: str) -> DataFrame:
+    """The run of every file under ``bronze``, told by its folder; no file is opened."""
+    return spark.read.format("binaryFile").schema(FILE_LISTING).load(bronze).select(RUN_COLUMN)
+
+
 def catch_up(spark: SparkSession, bronze: str, lake: Lakehouse, table: str) -> DataFrame:
     """Append the missing runs' deliveries to an existing silver table and return those runs.
 
     Without missing runs nothing is written.  The runs become a literal filter, so that the
-    scan lists and opens no other folder; there are as many as folders to open.
+    scan opens files of no other folder; there are as many as folders to open.
     """
     silver = read_silver(spark, lake, table)
-    deliveries = spark.read.schema(silver.schema).parquet(bronze)
-    missing = missing_runs(spark, deliveries, lake, table)
+    missing = missing_runs(spark, run_folders(spark, bronze), lake, table)
     runs = [r[RUN_COLUMN] for r in missing.collect()]
     if runs:
+        deliveries = spark.read.schema(silver.schema).parquet(bronze)
         write_append(scan_run(deliveries, runs).select(*silver.columns), lake.silver(table), fmt=lake.fmt)
     return missing
 
