@@ -81,6 +81,11 @@ def _group_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+# What a row costs beside its text.  It also keeps chunks of short texts far below the 2^24 rows that an
+# anchor can tell apart.
+ROW_BYTES = 64
+
+
 def remove_repeated_passages(
     documents: DataFrame,
     window: int = 13,
@@ -102,7 +107,8 @@ def remove_repeated_passages(
     in ``keep`` are ignored.
     """
     bound_batches(documents.sparkSession)
-    total = documents.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
+    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + ROW_BYTES
+    total = documents.agg(F.sum(size)).first()[0] or 0
     # Each chunk sends something to each bucket, so chunks grow with the root of the input, up to 256 MB.
     chunk_bytes = max(chunk_bytes, min(256 << 20, 256 * math.isqrt(total)))
     chunks = max(1, math.ceil(total / chunk_bytes))
