@@ -11,14 +11,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import qcol
 
 
+def exact_text(field: T.StructField) -> Column:
+    """A column's values as text, such that two texts are equal just when the values are."""
+    value = qcol(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return F.when(value == 0, F.lit("0.0")).otherwise(value.cast("string"))  # -0.0 equals 0.0
+    if isinstance(field.dataType, T.BinaryType):
+        return F.hex(value)
+    if isinstance(field.dataType, (T.StructType, T.ArrayType)):
+        return F.when(value.isNotNull(), F.to_json(F.struct(value), {"ignoreNullFields": "false"}))
+    return value.cast("string")
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per column and value: ``column_name, value, rows``."""
-    pairs = [F.struct(F.lit(c).alias("column_name"), qcol(c).cast("string").alias("value")) for c in columns]
+    pairs = [F.struct(F.lit(c).alias("column_name"), exact_text(df.schema[c]).alias("value")) for c in columns]
     return df.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -28,6 +41,14 @@ def _one_row_per_column(df: DataFrame, columns: Sequence[str], counted: DataFram
         counted, "column_name", "left").fillna(0)
 
 
+def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, exactly: ``row_count, null_count`` and ``distinct_count`` (of non-NULL values)."""
+    counted = value_counts(df, columns).groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    return _one_row_per_column(df, columns, counted)
+
+
 def key_skew(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, NULLs, distinct values, and the count and share of the most frequent value."""
     known = F.col("value").isNotNull()

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lakecheck.functions.literal import literal_rows
 from lakecheck.operators.checks import qcol
+from lakecheck.operators.keys import distinct_values
 from lakecheck.operators.quantiles import exact_quantiles
 
 # Candidate text patterns, in order of preference on ties: name and pattern.
@@ -130,23 +131,17 @@ def cardinality_class(distinct: Column) -> Column:
 
 def profile_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: exact distinct non-NULL values, their ratio to non-NULL rows, and class."""
-    cols = list(columns) if columns is not None else df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count_distinct(qcol(c)).alias(f"__d{i}"), F.count(qcol(c)).alias(f"__v{i}")]
-    structs = [F.struct(
-        F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("bigint").alias("distinct_count"),
-        F.try_divide(F.col(f"__d{i}").cast("double"), F.col(f"__v{i}").cast("double")).alias("distinct_ratio"),
-        cardinality_class(F.col(f"__d{i}")).alias("class")) for i, c in enumerate(cols)]
-    return _unpivot(df.agg(*aggs), structs)
+    counted = distinct_values(df, list(columns) if columns is not None else df.columns)
+    present = F.col("row_count") - F.col("null_count")
+    return counted.select("column_name", "distinct_count", F.try_divide("distinct_count", present).alias("distinct_ratio"),
+                          cardinality_class(F.col("distinct_count")).alias("class"))
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Exact distinct non-NULL counts, one aggregate (a small row to the driver)."""
+    """Exact distinct non-NULL counts (one small row per column to the driver)."""
     if not columns:
         return {}
-    row = df.agg(*[F.count_distinct(qcol(c)).alias(f"__d{i}") for i, c in enumerate(columns)]).first()
-    return {c: row[f"__d{i}"] for i, c in enumerate(columns)}
+    return {r["column_name"]: r["distinct_count"] for r in distinct_values(df, columns).collect()}
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:
@@ -179,23 +174,16 @@ def screen_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) ->
 def profile_value_sets(df: DataFrame, limit: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column with at most ``limit`` distinct non-NULL values: the sorted value set as text.
 
-    Three bounded steps: a HyperLogLog screen of every column; the distinct
-    (column, value) pairs of the few columns the screen puts near the limit,
-    counted per column; and the value lists of only the columns whose exact
-    count is within the limit.  No unscreened column is ever gathered.
+    Exact distinct counts decide which columns have a value set; only those columns are then
+    read again for their values.
     """
-    cols = list(columns) if columns is not None else df.columns
-    estimates = screen_distinct(df, cols)
-    near = [c for c in cols if estimates[c] <= 2 * limit + 10]
-    empty = literal_rows(df.sparkSession, [], "column_name string, value_set array<string>")
-    if not near:
-        return empty
+    counts = distinct_counts(df, list(columns) if columns is not None else df.columns)
+    few = [c for c, n in counts.items() if 0 < n <= limit]
+    if not few:
+        return literal_rows(df.sparkSession, [], "column_name string, value_set array<string>")
     types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = [F.struct(F.lit(c).alias("column_name"), value_text(qcol(c), types[c]).alias("value")) for c in near]
-    distinct_pairs = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull()).distinct()
-    small = distinct_pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") <= limit)
-    kept = distinct_pairs.join(F.broadcast(small.select("column_name")), "column_name", "left_semi")
-    return kept.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("value_set"))
+    pairs = [F.struct(F.lit(c).alias("column_name"), value_text(qcol(c), types[c]).alias("value")) for c in few]
+    return df.select(F.inline(F.array(*pairs))).groupBy("column_name").agg(F.array_sort(F.collect_set("value")).alias("value_set"))
 
 
 def profile_temporal(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -272,34 +260,15 @@ def approx_distinct_screen(df: DataFrame, candidate_limit: int = 20, rsd: float
 
 
 def column_overview(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: position, Spark type, row count, NULL count and exact distinct count.
-
-    Plain counters and distinct counts run as two aggregates (so the distinct
-    rewrite does not multiply the counter rows); their unpivoted rows are
-    merged per column.
-    """
+    """Per column: position, Spark type, row count, NULL count and exact distinct count."""
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    counters = df.agg(F.count(F.lit(1)).alias("__n"),
-                      *[F.count_if(qcol(c).isNull()).alias(f"__z{i}") for i, c in enumerate(cols)])
-    distinct = df.agg(*[F.count_distinct(qcol(c)).alias(f"__d{i}") for i, c in enumerate(cols)])
-    none = F.lit(None).cast("bigint")
-    counted = _unpivot(counters, [F.struct(F.lit(c).alias("column_name"), F.col("__n").alias("row_count"),
-                                           F.col(f"__z{i}").alias("null_count"), none.alias("distinct_count"))
-                                  for i, c in enumerate(cols)])
-    distinct_rows = _unpivot(distinct, [F.struct(F.lit(c).alias("column_name"), none.alias("row_count"),
-                                                 none.alias("null_count"),
-                                                 F.col(f"__d{i}").cast("bigint").alias("distinct_count"))
-                                        for i, c in enumerate(cols)])
-    merged = counted.unionByName(distinct_rows).groupBy("column_name").agg(
-        F.max("row_count").alias("row_count"), F.max("null_count").alias("null_count"),
-        F.max("distinct_count").alias("distinct_count"))
     positions = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i + 1))])
     kinds = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    return merged.select(F.lit(table_name).alias("table_name"), "column_name",
-                         positions[F.col("column_name")].alias("position"),
-                         kinds[F.col("column_name")].alias("data_type"),
-                         "row_count", "null_count", "distinct_count")
+    return distinct_values(df, cols).select(F.lit(table_name).alias("table_name"), "column_name",
+                                            positions[F.col("column_name")].alias("position"),
+                                            kinds[F.col("column_name")].alias("data_type"),
+                                            "row_count", "null_count", "distinct_count")
 
 
 # -- suite generation ---------------------------------------------------------

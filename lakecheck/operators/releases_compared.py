@@ -10,18 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakecheck.operators.checks import qcol
-
-
-def _text(field: T.StructField) -> Column:
-    value = qcol(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.when(value == 0, F.lit("0")).otherwise(value.cast("string"))  # -0.0 equals 0.0
-    if isinstance(field.dataType, T.BinaryType):
-        return F.hex(value)
-    return value.cast("string")
+from lakecheck.operators.keys import exact_text
 
 
 def compare_releases(rows: DataFrame, key: str, in_old: Column, in_new: Column, ignore: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +32,7 @@ def compare_releases(rows: DataFrame, key: str, in_old: Column, in_new: Column,
         "*", F.bool_or("__old").over(of_key).alias("__had"), F.bool_or("__new").over(of_key).alias("__has"),
         F.bool_or(F.col("__old") != F.col("__new")).over(of_key).alias("__differs")).where("__differs")
     none = F.struct(F.lit(None).cast("string").alias("__column"), F.lit(None).cast("string").alias("__value"))
-    cells = F.array(none, *[F.struct(F.lit(f.name).alias("__column"), _text(f).alias("__value")) for f in fields])
+    cells = F.array(none, *[F.struct(F.lit(f.name).alias("__column"), exact_text(f).alias("__value")) for f in fields])
     both = F.col("__had") & F.col("__has")
     values = differing.select(qcol(key), "__had", "__has", "__old", "__new", F.inline(
         F.when(both, F.slice(cells, 2, len(fields))).otherwise(F.array(none))))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakecheck.operators.key_search import smallest_keys
+from lakecheck.operators.keys import distinct_values
 from lakecheck.operators.summaries import running_profile, store_summaries
 from lakecheck.operators.text_formats import learn_formats
 from lakecheck.plans import profile_jobs as P
@@ -117,3 +118,11 @@ def test_proposed_keys_of_odd_tables(spark, odd, name):
     rows = df.collect()
     allowed = [i for i, (_, kind) in enumerate(df.dtypes) if kind != "double" and all(r[i] is not None for r in rows)]
     assert {tuple(r.key_columns) for r in smallest_keys(df).collect()} == brute_force_keys(rows, df.columns, allowed)
+
+
+def test_distinct_values_of_every_type(spark):
+    rows = [(0.0, b"\xff", [1, None], "a"), (-0.0, b"\xfe", [1], "a"), (None, None, None, None), (float("nan"), b"\xff", [1], "")]
+    df = spark.createDataFrame(rows, "number double, bytes binary, list array<int>, `a text` string")
+    found = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in distinct_values(df, df.columns).collect()}
+    assert found == {"number": (4, 1, 2), "bytes": (4, 1, 2), "list": (4, 1, 2), "a text": (4, 1, 2)}
+    assert {r.distinct_count for r in distinct_values(df.limit(0), df.columns).collect()} == {0}
