@@ -14,9 +14,19 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lakecheck.plans import check_jobs, load_jobs, model_jobs, profile_jobs, validation_jobs, weather_jobs
+from lakecheck.plans import (
+    check_jobs,
+    load_jobs,
+    model_jobs,
+    model_quality_jobs,
+    profile_jobs,
+    sales_history_jobs,
+    validation_jobs,
+    weather_jobs,
+)
 
-JOB_MODULES = (check_jobs, load_jobs, model_jobs, profile_jobs, validation_jobs, weather_jobs)
+JOB_MODULES = (check_jobs, load_jobs, model_jobs, model_quality_jobs, profile_jobs, sales_history_jobs, validation_jobs,
+               weather_jobs)
 
 
 def jobs() -> dict[str, object]:
