@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecheck.llm.arrow_text import byte_slices, mixed, span_hashes, string_bytes, word_hashes, word_spans
@@ -34,6 +34,7 @@ from lakecheck.llm.tables import bound_batches, remove, stored
 
 SLOTS = 1 << 16
 FILTER_SLOTS = 1 << 18
+RECALLED = 8
 BITMAP = ("bits0", "bits1", "bits2", "bits3")
 SETS = "id long, n int, prefix array<long>, prefix_key long, set_key1 long, set_key2 long, " + ", ".join(f"{b} long" for b in BITMAP) + ", bitmap binary"
 
@@ -173,9 +174,7 @@ def link_similar_documents(
     listed = entries.join(parts, same_group)
     open_tokens = listed.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
     listed = listed.join(open_tokens, "token").select("token", "prefix_key", "at", "class", *facts)
-    left, right = (listed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in listed.columns[1:])) for side in "ab")
-    across = left.join(right, (left["token"] == right["token"]) & (F.col("class_a") < F.col("class_b")) & _may_link(
-        lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"), percent))
+    across = pairs_across_classes(listed, percent)
     x, y = (parts.select(*same_group, F.col("class").alias(f"class_{side}")) for side in "ab")
     within = x.join(y, same_group).where("class_a < class_b").select(
         *(F.col(c).alias(f"{c}_{side}") for side in "ab" for c in same_group), "class_a", "class_b")
@@ -197,6 +196,20 @@ def link_similar_documents(
     return result
 
 
+def pairs_across_classes(listed: DataFrame, percent: int) -> DataFrame:
+    """Groups of different classes that share a prefix shingle and may link.
+
+    Near copies just below the threshold share most of their prefix, and a pair would come
+    once per shared shingle.  It is left out where the ``RECALLED`` listed shingles before it
+    in both groups also have one in common.  The first shared shingle always brings the pair.
+    """
+    earlier = Window.partitionBy("n", "prefix_key", "class").orderBy("at").rowsBetween(-RECALLED, -1)
+    listed = listed.withColumn("before", F.collect_list("token").over(earlier))
+    left, right = (listed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in listed.columns if c != "token")) for side in "ab")
+    return left.join(right, (left["token"] == right["token"]) & (F.col("class_a") < F.col("class_b")) & _may_link(
+        lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"), percent) & ~F.arrays_overlap("before_a", "before_b")).drop("token")
+
+
 def _may_link(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
     """Whether sizes, places in the order and bitmaps leave room for enough shared shingles."""
     met = F.least(a("at"), b("at")) + F.least(a("n") - a("at"), b("n") - b("at"))
