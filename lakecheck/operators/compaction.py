@@ -13,14 +13,16 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecheck.functions.literal import literal_rows
 from lakecheck.sinks.writers import write_append
 
 LOG_SCHEMA = "version int, folder string"
 FILE_BYTES = 256 * 1024 * 1024
+SORT_BYTES = 512 * 1024 * 1024
 
 
 def _latest(spark: SparkSession, root: str) -> tuple[int, str]:
@@ -41,16 +43,26 @@ def append_versioned(df: DataFrame, root: str) -> None:
     write_append(df, f"{root}/{_latest(df.sparkSession, root)[1]}")
 
 
-def compact(spark: SparkSession, root: str, keys: Sequence[str], file_bytes: int = FILE_BYTES) -> DataFrame:
+def unpacked_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes in memory: eight per column, and the text of columns without a fixed width."""
+    fixed = (T.NumericType, T.BooleanType, T.DatetimeType)
+    texts = [f.name for f in df.schema if not isinstance(f.dataType, fixed)]
+    return sum((F.coalesce(F.octet_length(df[c].cast("string")), F.lit(0)) for c in texts), F.lit(8 * len(df.columns)).cast("long"))
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str], file_bytes: int = FILE_BYTES, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """Rewrite the table in ascending order of ``keys`` across all files, and return it.
 
     Range partitioning gives every file a key range of its own; rows with equal keys share a
     file.  There are about as many files as ``file_bytes`` asks for, and never more than before.
+    One task sorts the rows of a file, which take many times their stored size in memory, so
+    files also hold no more than about ``sort_bytes`` of unpacked rows.
     """
     version, folder = _latest(spark, root)
     old = spark.read.parquet(f"{root}/{folder}")
-    files = old.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.count("*"), F.sum("file_size")).first()
-    count = max(1, min(files[0], math.ceil((files[1] or 0) / file_bytes)))
+    sizes = old.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.sum(unpacked_bytes(old)).alias("unpacked"))
+    files, stored, unpacked = sizes.agg(F.count("*"), F.sum("file_size"), F.sum("unpacked")).first()
+    count = max(1, min(files, max(math.ceil((stored or 0) / file_bytes), math.ceil((unpacked or 0) / sort_bytes))))
     new = f"sorted-{uuid.uuid4().hex}"
     (old.repartitionByRange(count, *keys).sortWithinPartitions(*keys)
      .write.option("maxRecordsPerFile", 0).parquet(f"{root}/{new}"))

@@ -78,3 +78,12 @@ def test_compaction_sorts_across_files_and_keeps_every_row(spark):
     assert len({(r.a, r.b) for r in rows}) == len({(r.a, r.b, r.file_no) for r in rows})
     append_versioned(part, root)
     assert read_versioned(spark, root).count() == 3500
+
+
+def test_a_file_holds_no_more_rows_than_one_task_can_sort(spark):
+    root = new_run_folder(spark, "compaction-test")
+    for i in range(6):
+        append_versioned(spark.range(i, 3000, 6).select("id", F.lit("x" * 984).alias("text")).coalesce(1), root)
+    before = rows_of(read_versioned(spark, root))
+    table = compact(spark, root, ["id"], sort_bytes=1_000_000)  # 3 MB of rows that Parquet stores in a few KB
+    assert rows_of(table) == before and len(table.inputFiles()) == 3
