@@ -1,6 +1,7 @@
 """Weather flattening against a plain-Python reading of the same payloads."""
 
 import json
+import os
 
 from lakecheck.functions.columns import format_utc_offset
 from lakecheck.plans import weather_jobs as W
@@ -127,6 +128,30 @@ def test_landed_bodies_come_back_unchanged(spark):
         assert sorted(got, key=str) == sorted(rows * times, key=str)
 
 
+def test_many_landed_folders_take_one_file_each_and_few_listing_tasks(spark):
+    from lakecheck.session import new_run_folder
+    from lakecheck.sinks.writers import LISTING_TASKS, land_text, read_landed_text
+
+    df = spark.range(250).selectExpr("id city", "'current' feed", "format_string('%03d', id) run", "concat('body ', id) body")
+    path = new_run_folder(spark, "landing") + "/weather"
+    before = spark.conf.get(LISTING_TASKS)
+    land_text(df, path, "body", "city", ["feed", "run"])
+    files = [name for _, _, names in os.walk(path + "/feed=current") for name in names]
+    assert len(files) == 250
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", path)
+    try:
+        landed = read_landed_text(spark, path, "body", "city", ["feed", "run"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(path) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) == 200
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert {(r.feed, r.run, r.city, r.body) for r in landed.collect()} == {
+        ("current", f"{i:03d}", str(i), f"body {i}") for i in range(250)}
+
+
 def test_only_one_complete_json_value_is_valid(spark):
     # Made-up bodies for the test: run-together values, trailing text, repeated fields.
     wanted = {'{"cod": 200, "id": 1}{"cod": 200}': "invalid", "200 abc": "invalid", "1,2": "invalid", "": "invalid",
