Rule out most key candidates of propose_keys from one stored file

Symptom: propose_keys read and sorted each whole table once for almost every column, only to learn that the column is no key.
Evidence: Over 0.09 GB it read 39.3 million rows and shuffled 949 MB. For fact_sale, 8 of 9 tests on all rows failed, and each shuffled all candidate columns; one more shuffle checked that all columns together are a key.
Fix: Two rows that agree are enough to rule a combination out, so they are looked for in one stored file first. What is left is still tested on all rows, but by a count that shuffles only the tested columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 691 s, shuffle 10.14 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 2.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5087 -> 2106 s, shuffle 60.17 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 49.88 -> 11.93 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1358 -> 774 s, shuffle 10.04 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 3.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,14 +1,15 @@
 """Search a table for the smallest combinations of columns that identify a row.
 
 The search goes level by level: single columns, then pairs, and so on.  Two different rows that
-agree in some columns prove that no subset of those columns is a key.  Each combination that
-fails its exact test yields such pairs, which rule out most of the later combinations
-unread.  What is left is tested exactly, on all rows.
+agree in some columns prove that no subset of those columns is a key.  One stored file usually
+holds such pairs for every combination that is no key, so they are looked for there first.
+What is left is tested exactly, on all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -51,22 +52,35 @@ def _failures(rows: DataFrame, columns: Sequence[str], combination: Sequence[int
     return proofs.orderBy(F.size("same").desc()).limit(PROOFS_PER_TEST).select(F.lit(",".join(map(str, combination))).alias("tested"), "same")
 
 
-def _tested(rows: DataFrame, columns: Sequence[str], size: int, proofs: set[frozenset[int]]) -> list[tuple[int, ...]]:
-    """All keys of ``size`` columns; ``proofs`` grows by those of the combinations that fail."""
+def _repeated(rows: DataFrame, combination: Sequence[int]) -> DataFrame:
+    """One row if some rows agree in the combination.  Only its own columns are shuffled."""
+    groups = rows.groupBy(*[F.col(f"`{i}`") for i in combination]).agg(F.count("*").alias("rows"))
+    return groups.where("rows > 1").limit(1).select(F.lit(",".join(map(str, combination))).alias("tested"))
+
+
+def _without_proof(rows: DataFrame, columns: Sequence[str], left: list[tuple[int, ...]], proofs: set[frozenset[int]]) -> list[tuple[int, ...]]:
+    """The combinations that are keys of ``rows``; ``proofs`` grows by those of the others."""
     keys = []
-    left = list(combinations(range(len(columns)), size))
     while left := [c for c in left if not any(p.issuperset(c) for p in proofs)]:
         batch, left = left[:TESTS_PER_JOB], left[TESTS_PER_JOB:]
-        failures = _failures(rows, columns, batch[0])
-        for combination in batch[1:]:
-            failures = failures.unionByName(_failures(rows, columns, combination))
-        found = failures.collect()
+        found = reduce(DataFrame.unionByName, [_failures(rows, columns, c) for c in batch]).collect()
         proofs.update(frozenset(r.same) for r in found)
         failed = {r.tested for r in found}
         keys += [c for c in batch if ",".join(map(str, c)) not in failed]
     return keys
 
 
+def _confirmed(rows: DataFrame, columns: Sequence[str], left: list[tuple[int, ...]], proofs: set[frozenset[int]]) -> list[tuple[int, ...]]:
+    """The same for combinations that are probably keys: proofs are only looked for where rows repeat."""
+    keys = []
+    while left := [c for c in left if not any(p.issuperset(c) for p in proofs)]:
+        batch, left = left[:TESTS_PER_JOB], left[TESTS_PER_JOB:]
+        failed = {r.tested for r in reduce(DataFrame.unionByName, [_repeated(rows, c) for c in batch]).collect()}
+        keys += [c for c in batch if ",".join(map(str, c)) not in failed]
+        _without_proof(rows, columns, [c for c in batch if c not in keys], proofs)
+    return keys
+
+
 def smallest_keys(df: DataFrame) -> DataFrame:
     """All keys with the fewest columns, one row each; none if the table is empty or has no key.
 
@@ -82,11 +96,14 @@ def smallest_keys(df: DataFrame) -> DataFrame:
         path = new_run_folder(spark, "key-search")
         numbered.write.parquet(path)
         rows = spark.read.schema(numbered.schema).parquet(path)
-        total = rows.count()
-        if total and rows.distinct().count() == total:
+        file = F.col("_metadata.file_path")
+        if some := rows.select(file).first():
+            one_file = rows.where(file == some[0])
+            every = tuple(range(len(columns)))
             proofs: set[frozenset[int]] = set()
+            _without_proof(one_file, columns, [every], proofs)
             size = 0
-            while not keys:
+            while not keys and frozenset(every) not in proofs:
                 size += 1
-                keys = _tested(rows, columns, size, proofs)
+                keys = _confirmed(rows, columns, _without_proof(one_file, columns, list(combinations(every, size)), proofs), proofs)
     return literal_rows(spark, [([columns[i] for i in key], len(key)) for key in keys], KEY_SCHEMA)

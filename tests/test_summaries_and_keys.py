@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lakecheck.operators import key_search
 from lakecheck.operators.key_search import smallest_keys
 from lakecheck.operators.keys import distinct_values
 from lakecheck.operators.summaries import running_profile, store_summaries
@@ -15,6 +16,7 @@ from lakecheck.operators.text_formats import learn_formats
 from lakecheck.plans import profile_jobs as P
 from lakecheck.plans.tables import table
 from lakecheck.session import new_run_folder
+from lakecheck.sinks.writers import setting
 
 NAN = float("nan")
 
@@ -106,6 +108,24 @@ def test_smallest_keys_match_brute_force(spark, values):
     assert {tuple(r.key_columns) for r in smallest_keys(df).collect()} == brute_force_keys(rows, columns, range(5))
 
 
+def test_one_file_rules_out_what_is_no_key_and_all_rows_decide_the_rest(spark, monkeypatch):
+    searched = []
+    failures = key_search._failures
+
+    def counted(rows, columns, combination):
+        searched.append(rows.count())
+        return failures(rows, columns, combination)
+
+    monkeypatch.setattr(key_search, "_failures", counted)
+    df = spark.range(4000).select((F.col("id") % 40).alias("a"), (F.col("id") / 40).cast("int").alias("b"), (F.col("id") % 7).alias("c"), F.lit(0.5).alias("x"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):  # several stored files
+        assert {tuple(r.key_columns) for r in smallest_keys(df).collect()} == {("a", "b")}
+        assert searched and max(searched) < 4000
+        # Two rows, most likely in different files, agree in all columns that could be part of a key.
+        repeated = df.union(df.limit(1).withColumn("x", F.lit(1.5)))
+        assert smallest_keys(repeated).collect() == []
+
+
 def test_tables_without_keys_give_no_rows(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0)], "a int, x double")
     assert smallest_keys(df).collect() == [] and smallest_keys(df.where("a > 1")).collect() == []
