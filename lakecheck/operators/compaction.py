@@ -73,10 +73,12 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str], file_bytes: int
 def row_positions(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row's place in a sorted table: ``position`` over all files and ``file_no``, both from 1.
 
-    Only one row per file is ordered centrally; a row's place inside its file comes with the scan.
+    Only one row per file is ordered centrally and sent to every task; a row's place inside its
+    file comes with the scan, so no rows are shuffled.  A file starts with its smallest keys.
     """
     placed = table.select(*keys, F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    start = F.collect_list(F.when(F.col("__row") == 0, F.struct(*keys)))[0]
     in_order = Window.orderBy("__start")
-    files = placed.groupBy("__file").agg(F.count("*").alias("__rows"), F.min(F.struct(*keys)).alias("__start")).select(
+    files = placed.groupBy("__file").agg(F.count("*").alias("__rows"), start.alias("__start")).select(
         "__file", F.row_number().over(in_order).alias("file_no"), (F.sum("__rows").over(in_order) - F.col("__rows")).alias("__before"))
-    return placed.join(files, "__file").select((F.col("__before") + F.col("__row") + 1).alias("position"), "file_no", *keys)
+    return placed.join(F.broadcast(files), "__file").select((F.col("__before") + F.col("__row") + 1).alias("position"), "file_no", *keys)

@@ -8,7 +8,7 @@ from lakecheck.operators.catch_up import catch_up, loaded_runs
 from lakecheck.operators.compaction import append_versioned, compact, read_versioned, row_positions
 from lakecheck.operators.layers import Lakehouse, read_silver
 from lakecheck.session import new_run_folder
-from lakecheck.sinks.writers import write_append, write_partitioned
+from lakecheck.sinks.writers import setting, write_append, write_partitioned
 from lakecheck.streaming.quarantine import read_split
 from lakecheck.streaming.repeats import start_unique_stream
 
@@ -87,3 +87,17 @@ def test_a_file_holds_no_more_rows_than_one_task_can_sort(spark):
     before = rows_of(read_versioned(spark, root))
     table = compact(spark, root, ["id"], sort_bytes=1_000_000)  # 3 MB of rows that Parquet stores in a few KB
     assert rows_of(table) == before and len(table.inputFiles()) == 3
+
+
+def test_positions_need_no_shuffle_or_sort_of_the_rows(spark):
+    root = new_run_folder(spark, "compaction-test")
+    for i in range(3):  # keys that are NULL come first, and some rows come twice
+        append_versioned(spark.range(i, 300, 3).select(F.when(F.col("id") > 20, F.col("id") % 50).alias("a"), F.lit("x").alias("b")), root)
+    table = compact(spark, root, ["a", "b"], file_bytes=500)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if the table were large
+        placed = row_positions(table, ["a", "b"])
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+        rows = placed.orderBy("position").collect()
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    assert [r.position for r in rows] == list(range(1, 301)) and rows[-1].file_no > 1
+    assert [r.a for r in rows] == sorted((r.a for r in table.collect()), key=lambda a: -1 if a is None else a)
