Stop the key search of propose_keys early in tables without any key

Symptom: In a table whose rows differ only in columns that can't be part of a key, propose_keys could go through all longer and longer combinations before it gave up.
Evidence: By reading the code: since most candidates are ruled out from one stored file, nothing tested all columns together on all rows any more. Such a table was not timed.
Fix: Before it searches combinations of three or more columns, one test on all rows tells whether the table has a key at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 691 s, shuffle 10.14 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 2.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5087 -> 2106 s, shuffle 60.17 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 49.88 -> 11.93 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1358 -> 774 s, shuffle 10.04 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 3.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -105,5 +105,7 @@ def smallest_keys(df: DataFrame) -> DataFrame:
             size = 0
             while not keys and frozenset(every) not in proofs:
                 size += 1
+                if size == 3:  # longer combinations are many; they are only worth a search if the table has a key at all
+                    _confirmed(rows, columns, [every], proofs)
                 keys = _confirmed(rows, columns, _without_proof(one_file, columns, list(combinations(every, size)), proofs), proofs)
     return literal_rows(spark, [([columns[i] for i in key], len(key)) for key in keys], KEY_SCHEMA)

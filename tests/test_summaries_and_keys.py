@@ -126,6 +126,17 @@ def test_one_file_rules_out_what_is_no_key_and_all_rows_decide_the_rest(spark, m
         assert smallest_keys(repeated).collect() == []
 
 
+def test_long_combinations_are_not_searched_without_any_key(spark, monkeypatch):
+    sizes = set()
+    failures = key_search._failures
+    monkeypatch.setattr(key_search, "_failures", lambda rows, columns, c: sizes.add(len(c)) or failures(rows, columns, c))
+    digits = [(F.floor(F.col("id") / 3**i) % 3).alias(f"d{i}") for i in range(8)]
+    df = spark.range(3**8).select(*digits, F.lit(0.5).alias("x"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):  # several stored files
+        assert smallest_keys(df.union(df.limit(1).withColumn("x", F.lit(1.5)))).collect() == []
+    assert sizes <= {1, 2, 8}
+
+
 def test_tables_without_keys_give_no_rows(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0)], "a int, x double")
     assert smallest_keys(df).collect() == [] and smallest_keys(df.where("a > 1")).collect() == []
